@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import marts, orders
+from tallyhouse.plans import baskets, customers, distribution, logins, marts, orders, quality, reports
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.shop import ShopTables
 
@@ -85,3 +85,184 @@ def best_suppliers_table(spark: SparkSession, source_dir: str) -> DataFrame:
     profiles = marts.best_suppliers(shop.suppliers, shop.products, shop.product_categories,
                                     marts.best_sellers(_lines(shop)))
     return Warehouse(spark).replace("best_suppliers", profiles)
+
+
+# Reports over the priced lines and order values.
+def coupon_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Use of each coupon id on finished-order lines."""
+    return reports.coupon_usage(_lines(ShopTables(spark, source_dir)))
+
+
+def supplier_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross, discount and net value per supplier."""
+    shop = ShopTables(spark, source_dir)
+    return reports.supplier_revenue(_lines(shop), shop.suppliers)
+
+
+def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, orders and net value per product category."""
+    shop = ShopTables(spark, source_dir)
+    return reports.category_sales(_lines(shop), shop.product_categories)
+
+
+def supplier_category_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and net value per supplier and category."""
+    shop = ShopTables(spark, source_dir)
+    return reports.supplier_category_units(_lines(shop), shop.product_categories)
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred products with the highest net value."""
+    return reports.top_products_by_revenue(_lines(ShopTables(spark, source_dir)))
+
+
+def top_suppliers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best-selling suppliers of each country."""
+    shop = ShopTables(spark, source_dir)
+    return reports.top_suppliers_per_country(shop.suppliers, shop.products,
+                                             marts.best_sellers(_lines(shop)))
+
+
+def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished orders, spend and average order value per buyer."""
+    shop = ShopTables(spark, source_dir)
+    return reports.customer_order_summary(shop.orders, _values(shop))
+
+
+def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money of valued finished orders per month of placement."""
+    shop = ShopTables(spark, source_dir)
+    return reports.monthly_revenue(_values(shop), shop.orders)
+
+
+def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net value with a running total."""
+    shop = ShopTables(spark, source_dir)
+    return reports.daily_revenue_running_total(_values(shop), shop.orders)
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valued orders per number of priced lines."""
+    return reports.basket_size_distribution(_lines(ShopTables(spark, source_dir)))
+
+
+def order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per raw status text."""
+    return reports.order_status_counts(ShopTables(spark, source_dir).orders)
+
+
+def unresolved_coupon_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose discounting coupon cannot be resolved."""
+    return reports.unresolved_coupon_lines(_lines(ShopTables(spark, source_dir)))
+
+
+def finished_orders_without_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished orders that get no value row, with the reason."""
+    shop = ShopTables(spark, source_dir)
+    return reports.finished_orders_without_value(shop.orders, shop.order_items, _values(shop))
+
+
+# Customers and logins.
+def customers_latest_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the de-duplicated customer table: the latest export row per id."""
+    latest = customers.customers_latest(ShopTables(spark, source_dir).customers)
+    return Warehouse(spark).replace("customers_latest", latest)
+
+
+def customer_address_history_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the dated history of customer details."""
+    history = customers.customer_address_history(ShopTables(spark, source_dir).customers)
+    return Warehouse(spark).replace("customer_address_history", history)
+
+
+def dormant_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with neither a successful login nor a finished order."""
+    shop = ShopTables(spark, source_dir)
+    return customers.dormant_customers(shop.customers, shop.login_attempts, shop.orders)
+
+
+def buyers_without_logins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers of valued orders who never logged in successfully."""
+    shop = ShopTables(spark, source_dir)
+    return customers.buyers_without_logins(_values(shop), shop.orders, shop.login_attempts)
+
+
+def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each finished order with the buyer's previous one and the time between."""
+    return customers.customer_order_gaps(ShopTables(spark, source_dir).orders)
+
+
+def first_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly retention of buyers by month of first finished order."""
+    return customers.first_purchase_cohorts(ShopTables(spark, source_dir).orders)
+
+
+def login_attempts_deduplicated_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the de-duplicated login table: one row per attempt id."""
+    deduped = logins.login_attempts_deduplicated(ShopTables(spark, source_dir).login_attempts)
+    return Warehouse(spark).replace("login_attempts_deduplicated", deduped)
+
+
+def daily_login_success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily login attempts by outcome and success rate."""
+    return logins.daily_login_success_rate(ShopTables(spark, source_dir).login_attempts)
+
+
+def login_outcomes_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Login outcomes and first and last attempt per account."""
+    return logins.login_outcomes_per_customer(ShopTables(spark, source_dir).login_attempts)
+
+
+def approx_daily_active_logins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct accounts with a successful login per day."""
+    return logins.approx_daily_active_logins(ShopTables(spark, source_dir).login_attempts)
+
+
+# Data quality.
+def order_items_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean and quarantined order lines; return every line with its reason."""
+    shop = ShopTables(spark, source_dir)
+    classified = quality.classify_order_items(shop.order_items, shop.orders, shop.products, shop.coupons)
+    warehouse = Warehouse(spark)
+    clean = warehouse.replace("order_items_clean", classified.where(classified.reason.isNull()))
+    rejected = warehouse.replace("order_items_quarantine", classified.where(classified.reason.isNotNull()))
+    return clean.unionByName(rejected)
+
+
+def orphan_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphaned references per foreign key of the shop tables."""
+    shop = ShopTables(spark, source_dir)
+    names = [r[0] for r in quality.RELATIONS] + [r[2] for r in quality.RELATIONS]
+    return quality.orphan_reference_audit({n: shop.table(n) for n in names})
+
+
+# Baskets and distributions.
+def product_pair_copurchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least five finished orders."""
+    return baskets.product_pair_copurchase(_lines(ShopTables(spark, source_dir)))
+
+
+def copurchase_product_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of products linked by shared baskets."""
+    return baskets.copurchase_product_components(_lines(ShopTables(spark, source_dir)))
+
+
+def final_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile of order net value."""
+    return distribution.final_value_percentiles(_values(ShopTables(spark, source_dir)))
+
+
+def approx_final_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketched median, 90th and 99th percentile of order net value."""
+    return distribution.approx_final_value_quantiles(_values(ShopTables(spark, source_dir)))
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per product."""
+    shop = ShopTables(spark, source_dir)
+    return distribution.approx_distinct_buyers_per_product(_lines(shop), shop.orders)
+
+
+def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products holding at least one percent of units sold."""
+    return distribution.top_products_by_units(marts.best_sellers(_lines(ShopTables(spark, source_dir))))
