@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OUTCOME = F.col("login_successful")
+
+def _outcome() -> F.Column:
+    return F.col("login_successful")
 
 
 def login_attempts_deduplicated(login_attempts: DataFrame) -> DataFrame:
@@ -14,10 +16,11 @@ def login_attempts_deduplicated(login_attempts: DataFrame) -> DataFrame:
 
 
 def _outcome_counts() -> list:
+    outcome = _outcome()
     return [F.count(F.lit(1)).alias("attempts"),
-            F.count_if(OUTCOME).alias("successes"),
-            F.count_if(~OUTCOME).alias("failures"),
-            F.count_if(OUTCOME.isNull()).alias("unknown_outcome")]
+            F.count_if(outcome).alias("successes"),
+            F.count_if(~outcome).alias("failures"),
+            F.count_if(outcome.isNull()).alias("unknown_outcome")]
 
 
 def daily_login_success_rate(login_attempts: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def login_outcomes_per_customer(login_attempts: DataFrame) -> DataFrame:
 
 def approx_daily_active_logins(login_attempts: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct accounts with a successful login per day (HyperLogLog++ sketches)."""
-    return (login_attempts.where(OUTCOME & F.col("customer_id").isNotNull())
+    return (login_attempts.where(_outcome() & F.col("customer_id").isNotNull())
             .groupBy(F.to_date("attempted_at").alias("day"))
             .agg(F.approx_count_distinct("customer_id", relative_error).cast("double")
                  .alias("active_accounts")))

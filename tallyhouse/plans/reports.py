@@ -16,11 +16,11 @@ from tallyhouse.operators.ranking import top_n_per_group
 from tallyhouse.plans.marts import supplier_units
 from tallyhouse.plans.orders import ORDER_VALUES_CTE, finished_orders
 
-_ZERO = F.lit(Decimal(0))
+
 
 
 def _money_sum(name: str) -> F.Column:
-    return pricing.to_money(F.coalesce(F.sum(name), _ZERO))
+    return pricing.to_money(F.coalesce(F.sum(name), F.lit(Decimal(0))))
 
 
 def coupon_usage(lines: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def top_products_by_revenue(lines: DataFrame, limit: int = 100) -> DataFrame:
     per partition move; the numbering window then sees at most ``limit`` rows.
     """
     totals = lines.groupBy("product_id", "product_name").agg(
-        F.coalesce(F.sum("net_value"), _ZERO).alias("net"), F.sum("amount").alias("units"))
+        F.coalesce(F.sum("net_value"), F.lit(Decimal(0))).alias("net"), F.sum("amount").alias("units"))
     top = totals.orderBy(F.col("net").desc(), F.col("product_id").asc()).limit(limit)
     window = Window.orderBy(F.col("net").desc(), F.col("product_id").asc())
     return top.select(F.row_number().over(window).cast("int").alias("position"), "product_id",
@@ -103,7 +103,7 @@ def customer_order_summary(orders: DataFrame, values: DataFrame) -> DataFrame:
     summary = per_order.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("finished_orders"), F.count("valued").alias("valued_orders"),
         F.min("created_at").alias("first_order_at"), F.max("created_at").alias("last_order_at"),
-        F.coalesce(F.sum("final_value"), _ZERO).alias("spend"))
+        F.coalesce(F.sum("final_value"), F.lit(Decimal(0))).alias("spend"))
     spend = pricing.to_money(F.col("spend"))
     return summary.select(
         "customer_id", "finished_orders", "valued_orders", "first_order_at", "last_order_at",
