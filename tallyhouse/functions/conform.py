@@ -38,6 +38,10 @@ def cast_value(df: DataFrame, name: str, target: T.DataType) -> Column:
         return F.to_timestamp_ntz(column)
     if isinstance(target, T.LongType) and isinstance(source, (T.DoubleType, T.FloatType)):
         return F.when(F.isnan(column), None).otherwise(column).cast(T.LongType())
+    if isinstance(target, T.LongType) and isinstance(source, T.StringType):
+        # Whole numbers written as floats (``2000001.0``) load as integers.
+        return F.when(column.rlike(r"^\s*-?[0-9]+\s*$"), column.cast(T.LongType())) \
+            .otherwise(column.cast(T.DoubleType()).cast(T.LongType()))
     if isinstance(target, T.BooleanType) and isinstance(source, T.StringType):
         word = F.lower(F.trim(column))
         return (F.when(word.isin("true", "t", "1", "yes"), F.lit(True))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import baskets, customers, distribution, logins, marts, orders, quality, reports
+from tallyhouse import ingest
+from tallyhouse.sinks import exports
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.shop import ShopTables
 
@@ -266,3 +268,21 @@ def approx_distinct_buyers_per_product(spark: SparkSession, source_dir: str) ->
 def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products holding at least one percent of units sold."""
     return distribution.top_products_by_units(marts.best_sellers(_lines(ShopTables(spark, source_dir))))
+
+
+# Loads and exports that need no input preparation.
+def ingest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the order-header Parquet file into the orders table, every column kept."""
+    return ingest.ingest_orders(spark, f"{source_dir.rstrip('/')}/shop_orders.parquet", Warehouse(spark))
+
+
+def export_customers_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export customers as a headed CSV folder in the warehouse and read it back."""
+    folder = Warehouse(spark).path("exports/customers_csv")
+    return exports.export_customers_csv(ShopTables(spark, source_dir).customers, folder)
+
+
+def export_login_attempts_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the login feed as JSON Lines in the warehouse and read it back."""
+    folder = Warehouse(spark).path("exports/login_attempts_json")
+    return exports.export_login_attempts_json(ShopTables(spark, source_dir).login_attempts, folder)
