@@ -6,10 +6,13 @@ Every job takes ``(spark, source_dir)``; the folder holds one Parquet file per r
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import ingest, refresh, schemas
+from tallyhouse.functions.conform import conform
 from tallyhouse.plans import baskets, customers, distribution, logins, marts, orders, quality, reports
-from tallyhouse import ingest
 from tallyhouse.sinks import exports
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.shop import ShopTables
@@ -286,3 +289,10 @@ def export_login_attempts_json(spark: SparkSession, source_dir: str) -> DataFram
     """Export the login feed as JSON Lines in the warehouse and read it back."""
     folder = Warehouse(spark).path("exports/login_attempts_json")
     return exports.export_login_attempts_json(ShopTables(spark, source_dir).login_attempts, folder)
+
+
+def refresh_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all fifteen warehouse tables from the raw Parquet inputs in ``source_dir``."""
+    shop = ShopTables(spark, source_dir)
+    loaders = {name: (lambda n=name: conform(shop.table(n), schemas.BY_TABLE[n])) for name in refresh.LOADS}
+    return refresh.refresh_all_tables(spark, loaders, Warehouse(spark), uuid.uuid4().hex)

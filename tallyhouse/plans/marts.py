@@ -43,7 +43,9 @@ def customer_login_count(successful: DataFrame, customers: DataFrame) -> DataFra
 def customer_spend(values: DataFrame, orders: DataFrame) -> DataFrame:
     """Exact net spend per buyer over their valued finished orders."""
     buyers = orders.select(F.col("id").alias("order_id"), "customer_id")
-    return (values.select("order_id", "final_value").join(buyers, "order_id")
+    # Stored values are doubles of exact 4-place amounts; the cast restores them exactly.
+    return (values.select("order_id", F.col("final_value").cast("decimal(38,4)").alias("final_value"))
+            .join(buyers, "order_id")
             .groupBy("customer_id").agg(F.sum("final_value").alias("spend")))
 
 

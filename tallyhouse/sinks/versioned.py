@@ -1,0 +1,59 @@
+"""A table that changes by whole new versions, with a log of the batches applied to it.
+
+Spark's Parquet overwrite is not atomic and a plan may not overwrite its own input, so a merge
+writes the merged table as a new version folder and then records a commit naming the version
+and the batch. Readers see the newest committed version; a stop between batches loses
+nothing, and the log tells a restarted job where to resume.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tallyhouse.sources.files import list_files
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._log: list[dict] | None = None
+
+    def _commits(self) -> list[dict]:
+        if self._log is None:
+            self._log = self._read_log()
+        return self._log
+
+    def _read_log(self) -> list[dict]:
+        files = list_files(self.spark, f"{self.root}/_commits/*.json/part-*")
+        if not files:
+            return []
+        # One tiny record per applied batch: bounded by the number of batches, not by data.
+        records = self.spark.read.schema("seq long, batch string, version string").json(files).collect()
+        return sorted((r.asDict() for r in records), key=lambda r: r["seq"])
+
+    def applied(self) -> list[str]:
+        """Batch keys in the order they were applied (a re-applied key appears again)."""
+        return [c["batch"] for c in self._commits()]
+
+    def current(self) -> DataFrame:
+        commits = self._commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{commits[-1]['version']}")
+
+    def commit(self, df: DataFrame, batch: str) -> DataFrame:
+        """Write ``df`` as the next version and record that ``batch`` produced it."""
+        seq = len(self._commits())
+        version = f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        record = json.dumps({"seq": seq, "batch": batch, "version": version})
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("errorifexists") \
+            .text(f"{self.root}/_commits/{seq:06d}.json")
+        self._log = self._commits() + [{"seq": seq, "batch": batch, "version": version}]
+        return self.current()
