@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import ingest, refresh, schemas
 from tallyhouse.functions.conform import conform
-from tallyhouse.plans import baskets, customers, distribution, logins, marts, orders, quality, reports
+from tallyhouse.plans import (baskets, customers, distribution, logins, marts, models, orders, quality,
+                              reports)
 from tallyhouse.sinks import exports
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.shop import ShopTables
@@ -296,3 +297,21 @@ def refresh_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = ShopTables(spark, source_dir)
     loaders = {name: (lambda n=name: conform(shop.table(n), schemas.BY_TABLE[n])) for name in refresh.LOADS}
     return refresh.refresh_all_tables(spark, loaders, Warehouse(spark), uuid.uuid4().hex)
+
+
+# Learned and forecast views.
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers clustered by recency, frequency and spend."""
+    shop = ShopTables(spark, source_dir)
+    return models.customer_segments(shop.orders, _values(shop))
+
+
+def login_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every login attempt scored with its probability of failing."""
+    return models.login_failure_model(ShopTables(spark, source_dir).login_attempts)
+
+
+def weekly_product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next week's units per product from recent weekly sales."""
+    shop = ShopTables(spark, source_dir)
+    return models.weekly_product_demand_forecast(_lines(shop), shop.orders)
