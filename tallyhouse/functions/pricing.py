@@ -1,6 +1,12 @@
 """Pricing of order lines: labels, gross value, coupon discount and net value.
 
-Money is exact decimal throughout; only published results are cast to double.
+Money is exact: every amount is carried as a whole number of ten-thousandths of the
+currency unit in a 64-bit integer. Prices have two decimals and percents are whole, so gross,
+discount and net of a line are all whole in that unit, and integer arithmetic keeps the work
+inside Spark's generated code (decimal arithmetic above 18 digits falls back to
+``java.math.BigDecimal`` per row). ANSI mode turns an overflow into an error, never into a
+wrong total; the limit is about 9 x 10^14 currency units per sum. Only published results are
+converted to double, once, at the end.
 """
 
 from __future__ import annotations
@@ -11,16 +17,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PRICE = T.DecimalType(18, 2)
-UNITS = T.DecimalType(20, 0)
-PERCENT = Decimal("0.01")
+UNITS_PER_CURRENCY = 10_000
 # Only these coupon ids grant a discount; any other id on a line is ignored.
 DISCOUNTING_COUPONS = (1, 10)
 
 
-def exact_price(price: Column) -> Column:
-    """A stored unit price as its two-decimal amount."""
-    return price.cast(PRICE)
+def price_cents(price: Column) -> Column:
+    """A stored unit price as whole cents (its two-decimal amount, exactly)."""
+    return (price.cast(T.DecimalType(18, 2)) * F.lit(100)).cast(T.LongType())
 
 
 def line_label(name: Column, amount: Column) -> Column:
@@ -29,9 +33,9 @@ def line_label(name: Column, amount: Column) -> Column:
                     F.coalesce(amount.cast(T.StringType()), F.lit("?")), F.lit(")"))
 
 
-def line_total(amount: Column, price: Column) -> Column:
-    """Gross line value: units times the exact unit price."""
-    return amount.cast(UNITS) * exact_price(price)
+def line_total(amount: Column, cents: Column) -> Column:
+    """Gross line value in money units: units x price."""
+    return amount * cents * F.lit(UNITS_PER_CURRENCY // 100)
 
 
 def coupon_discounts(coupon_id: Column, bounds: tuple[int, int] = DISCOUNTING_COUPONS) -> Column:
@@ -39,17 +43,23 @@ def coupon_discounts(coupon_id: Column, bounds: tuple[int, int] = DISCOUNTING_CO
     return F.coalesce(coupon_id.between(bounds[0], bounds[1]), F.lit(False))
 
 
-def line_discount(total: Column, coupon_id: Column, discount_percent: Column,
+def line_discount(amount: Column, cents: Column, coupon_id: Column, discount_percent: Column,
                   bounds: tuple[int, int] = DISCOUNTING_COUPONS) -> Column:
-    """Percent off the gross value when the coupon discounts, else 0.
+    """Percent x 0.01 x gross, in money units, when the coupon discounts; else 0.
 
     A discounting id whose coupon row or percent is missing gives NULL, so the line drops out
     of the net total while still counting in the gross total.
     """
-    return F.when(coupon_discounts(coupon_id, bounds),
-                  discount_percent.cast(UNITS) * F.lit(PERCENT) * total).otherwise(F.lit(Decimal(0)))
+    # percent x 0.01 x (amount x cents / 100) currency = percent x amount x cents units.
+    return F.when(coupon_discounts(coupon_id, bounds), discount_percent * amount * cents) \
+        .otherwise(F.lit(0).cast(T.LongType()))
 
 
-def to_money(value: Column) -> Column:
-    """Published money column: exact decimal cast to double once, at the end."""
-    return value.cast(T.DoubleType())
+def to_money(units: Column) -> Column:
+    """Published money: money units converted exactly to the currency, then to double."""
+    return (units.cast(T.DecimalType(38, 0)) * F.lit(Decimal("0.0001"))).cast(T.DoubleType())
+
+
+def from_money(value: Column) -> Column:
+    """Money units of a published value (exact for values with at most four decimals)."""
+    return F.round(value * F.lit(UNITS_PER_CURRENCY)).cast(T.LongType())

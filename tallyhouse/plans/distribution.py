@@ -23,20 +23,20 @@ def final_value_percentiles(values: DataFrame, fractions: tuple[str, ...] = FRAC
     offsets), so no task ever holds all values.
     """
     spark = values.sparkSession
-    ranked = global_row_number(values.select("final_value"), [F.col("final_value").asc()], "pos")
+    ranked = global_row_number(values.select("final_units"), [F.col("final_units").asc()], "pos")
     n = ranked.count()
     wanted = {f: max(1, math.ceil(Decimal(f) * n)) for f in fractions} if n else {}
     targets = spark.createDataFrame([(float(f), p) for f, p in wanted.items()],
                                     "fraction double, pos bigint")
     return (targets.join(ranked, "pos")
-            .select("fraction", pricing.to_money(F.col("final_value")).alias("value")))
+            .select("fraction", pricing.to_money(F.col("final_units")).alias("value")))
 
 
 def approx_final_value_quantiles(values: DataFrame, fractions: tuple[str, ...] = FRACTIONS,
                                  accuracy: int = 10_000) -> DataFrame:
     """Sketched percentiles; the rank error is at most N / ``accuracy``."""
     probes = F.array(*[F.lit(float(f)) for f in fractions])
-    estimate = values.agg(F.percentile_approx(pricing.to_money(F.col("final_value")), probes, accuracy)
+    estimate = values.agg(F.percentile_approx(pricing.to_money(F.col("final_units")), probes, accuracy)
                           .alias("v"))
     return estimate.select(F.posexplode("v").alias("i", "value")).select(
         F.element_at(probes, F.col("i") + 1).alias("fraction"), "value")

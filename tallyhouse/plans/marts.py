@@ -41,12 +41,15 @@ def customer_login_count(successful: DataFrame, customers: DataFrame) -> DataFra
 
 
 def customer_spend(values: DataFrame, orders: DataFrame) -> DataFrame:
-    """Exact net spend per buyer over their valued finished orders."""
+    """Exact net spend per buyer, in money units, over their valued finished orders.
+
+    ``values`` is either the order values in money units or the published table, whose
+    doubles of four-decimal amounts convert back exactly.
+    """
+    units = F.col("final_units") if "final_units" in values.columns else pricing.from_money(F.col("final_value"))
     buyers = orders.select(F.col("id").alias("order_id"), "customer_id")
-    # Stored values are doubles of exact 4-place amounts; the cast restores them exactly.
-    return (values.select("order_id", F.col("final_value").cast("decimal(38,4)").alias("final_value"))
-            .join(buyers, "order_id")
-            .groupBy("customer_id").agg(F.sum("final_value").alias("spend")))
+    return (values.select("order_id", units.alias("units")).join(buyers, "order_id")
+            .groupBy("customer_id").agg(F.sum("units").alias("spend")))
 
 
 def _sort_columns(keys: tuple[str, ...]) -> list[Column]:
@@ -72,8 +75,7 @@ def best_customers(login_counts: DataFrame, customers: DataFrame, values: DataFr
     rows = (login_counts.select("customer_id", "login_count").join(names, "customer_id")
             .join(customer_spend(values, orders), "customer_id", "left")
             .select("customer_id", "first_name", "last_name", "login_count",
-                    F.coalesce(F.col("spend"), F.lit(0).cast("decimal(1,0)"))
-                    .alias("total_purchase")))
+                    F.coalesce(F.col("spend"), F.lit(0).cast("bigint")).alias("total_purchase")))
     ranked = global_row_number(rows, _sort_columns(order), "rank")
     return ranked.select("customer_id", "first_name", "last_name", "login_count",
                          pricing.to_money(F.col("total_purchase")).alias("total_purchase"),

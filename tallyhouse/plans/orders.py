@@ -4,7 +4,8 @@ A line belongs to a finished order (status exactly ``FINISHED``) and names a kno
 Per line: gross = amount x price; discount = percent x 0.01 x gross when the coupon id is one
 that discounts (1 to 10), else 0; net = gross - discount. A discounting id without a coupon
 row or percent gives a NULL discount and net, so that line counts in the gross total of its
-order but not in the net total. All money is exact decimal until it is published.
+order but not in the net total. Money is exact, in integer money units (see ``pricing``),
+until it is published.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ def priced_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame,
     """Every line of a finished order with a known product, priced in exact decimals.
 
     Columns: order_id, product_id, product_name, category_id, supplier_id, label, amount,
-    price (as stored), coupon_id, discount_percent, total_value, discount, net_value.
-    Repeated lines stay repeated.
+    price (as stored), coupon_id, discount_percent, and the money columns total_units,
+    discount_units and net_units. Repeated lines stay repeated.
 
     The product join comes first, so the later semi-join on ``order_id`` leaves the lines
     clustered by order and an aggregate per order needs no further shuffle. Coupons are a
@@ -37,52 +38,55 @@ def priced_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame,
     """
     finished_ids = finished_orders(orders).select(F.col("id").alias("order_id"))
     catalogue = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-                                "price", "category_id", "supplier_id")
+                                "price", pricing.price_cents(F.col("price")).alias("cents"),
+                                "category_id", "supplier_id")
     percents = coupons.select(F.col("id").alias("coupon_id"), "discount_percent")
     lines = (order_items.select("order_id", "product_id", "amount", "coupon_id")
              .join(catalogue, "product_id")
              .join(percents, "coupon_id", "left")
              .join(finished_ids, "order_id", "left_semi"))
-    total = pricing.line_total(F.col("amount"), F.col("price"))
-    discount = pricing.line_discount(total, F.col("coupon_id"), F.col("discount_percent"), bounds)
+    total = pricing.line_total(F.col("amount"), F.col("cents"))
+    discount = pricing.line_discount(F.col("amount"), F.col("cents"), F.col("coupon_id"),
+                                     F.col("discount_percent"), bounds)
     return lines.select(
         "order_id", "product_id", "product_name", "category_id", "supplier_id",
         pricing.line_label(F.col("product_name"), F.col("amount")).alias("label"),
         "amount", "price", "coupon_id", "discount_percent",
-        total.alias("total_value"), discount.alias("discount"),
-        (total - discount).alias("net_value"))
+        total.alias("total_units"), discount.alias("discount_units"),
+        (total - discount).alias("net_units"))
 
 
 def order_lines_priced(lines: DataFrame) -> DataFrame:
     """Published form of the priced lines: money as double."""
     return lines.select(
         "order_id", "product_id", "label", "amount", "price", "coupon_id", "discount_percent",
-        pricing.to_money(F.col("total_value")).alias("total_value"),
-        pricing.to_money(F.col("discount")).alias("discount"),
-        pricing.to_money(F.col("net_value")).alias("net_value"))
+        pricing.to_money(F.col("total_units")).alias("total_value"),
+        pricing.to_money(F.col("discount_units")).alias("discount"),
+        pricing.to_money(F.col("net_units")).alias("net_value"))
 
 
 def order_values(lines: DataFrame) -> DataFrame:
-    """One row per finished order with at least one priced line, money still exact.
+    """One row per finished order with at least one priced line, money in exact units.
 
     ``products_ordered`` lists ``name(amount)`` labels ordered by product id then label;
-    totals sum the non-NULL line values (0 when none). ``final_value`` sums line nets and is
-    therefore not ``total_value - discount`` when a line's discount is NULL.
+    totals sum the non-NULL line values (0 when none). ``final_units`` sums line nets and is
+    therefore not gross minus discount when a line's discount is NULL.
     """
-    zero = F.lit(0).cast("decimal(1,0)")
+    zero = F.lit(0).cast("bigint")
+    items = F.array_sort(F.collect_list(F.struct("product_id", "label")))
     return lines.groupBy("order_id").agg(
-        F.expr("listagg(label, ', ') WITHIN GROUP (ORDER BY product_id, label)")
-        .alias("products_ordered"),
-        F.coalesce(F.sum("total_value"), zero).alias("total_value"),
-        F.coalesce(F.sum("discount"), zero).alias("discount"),
-        F.coalesce(F.sum("net_value"), zero).alias("final_value"))
+        F.array_join(F.transform(items, lambda item: item["label"]), ", ").alias("products_ordered"),
+        F.coalesce(F.sum("total_units"), zero).alias("total_units"),
+        F.coalesce(F.sum("discount_units"), zero).alias("discount_units"),
+        F.coalesce(F.sum("net_units"), zero).alias("final_units"))
 
 
 def finished_order_value(values: DataFrame) -> DataFrame:
     """Published form of the order values: money as double."""
     return values.select("order_id", "products_ordered",
-                         *[pricing.to_money(F.col(c)).alias(c)
-                           for c in ("total_value", "discount", "final_value")])
+                         pricing.to_money(F.col("total_units")).alias("total_value"),
+                         pricing.to_money(F.col("discount_units")).alias("discount"),
+                         pricing.to_money(F.col("final_units")).alias("final_value"))
 
 
 # Reference SQL (DuckDB) for the priced lines, as a CTE over the raw tables.

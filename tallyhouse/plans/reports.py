@@ -6,8 +6,6 @@ row per key and input partition, and a hot product, supplier or buyer cannot flo
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from tallyhouse.plans.orders import ORDER_VALUES_CTE, finished_orders
 
 
 def _money_sum(name: str) -> F.Column:
-    return pricing.to_money(F.coalesce(F.sum(name), F.lit(Decimal(0))))
+    return pricing.to_money(F.coalesce(F.sum(name), F.lit(0)))
 
 
 def coupon_usage(lines: DataFrame) -> DataFrame:
@@ -30,8 +28,8 @@ def coupon_usage(lines: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("line_count"),
                 F.count_distinct("order_id").alias("order_count"),
                 F.sum("amount").alias("units"),
-                _money_sum("total_value").alias("gross_value"),
-                _money_sum("discount").alias("discount_value"))
+                _money_sum("total_units").alias("gross_value"),
+                _money_sum("discount_units").alias("discount_value"))
             .select("coupon_id", pricing.coupon_discounts(F.col("coupon_id")).alias("discounting"),
                     "line_count", "order_count", "units", "gross_value", "discount_value"))
 
@@ -40,8 +38,8 @@ def supplier_revenue(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Gross, discount and net per supplier id on the lines; NULL supplier is its own row."""
     totals = lines.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("amount").alias("units"),
-        _money_sum("total_value").alias("gross_value"), _money_sum("discount").alias("discount"),
-        _money_sum("net_value").alias("net_value"))
+        _money_sum("total_units").alias("gross_value"), _money_sum("discount_units").alias("discount"),
+        _money_sum("net_units").alias("net_value"))
     names = suppliers.select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
     return totals.join(names, "supplier_id", "left").select(
         "supplier_id", "supplier_name", "line_count", "units", "gross_value", "discount", "net_value")
@@ -51,7 +49,7 @@ def category_sales(lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Units, orders and net value per category id on the lines; NULL category is its own row."""
     totals = lines.groupBy("category_id").agg(
         F.count_distinct("order_id").alias("order_count"), F.sum("amount").alias("units"),
-        _money_sum("net_value").alias("net_value"))
+        _money_sum("net_units").alias("net_value"))
     names = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     return totals.join(names, "category_id", "left").select(
         "category_id", "category_name", "order_count", "units", "net_value")
@@ -61,7 +59,7 @@ def supplier_category_units(lines: DataFrame, categories: DataFrame) -> DataFram
     """Units and net value per (supplier, category) pair; lines missing either are left out."""
     totals = (lines.where(F.col("supplier_id").isNotNull() & F.col("category_id").isNotNull())
               .groupBy("supplier_id", "category_id").agg(
-                  F.sum("amount").alias("units"), _money_sum("net_value").alias("net_value")))
+                  F.sum("amount").alias("units"), _money_sum("net_units").alias("net_value")))
     names = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     return totals.join(names, "category_id", "left").select(
         "supplier_id", "category_id", "category_name", "units", "net_value")
@@ -74,7 +72,7 @@ def top_products_by_revenue(lines: DataFrame, limit: int = 100) -> DataFrame:
     per partition move; the numbering window then sees at most ``limit`` rows.
     """
     totals = lines.groupBy("product_id", "product_name").agg(
-        F.coalesce(F.sum("net_value"), F.lit(Decimal(0))).alias("net"), F.sum("amount").alias("units"))
+        F.coalesce(F.sum("net_units"), F.lit(0)).alias("net"), F.sum("amount").alias("units"))
     top = totals.orderBy(F.col("net").desc(), F.col("product_id").asc()).limit(limit)
     window = Window.orderBy(F.col("net").desc(), F.col("product_id").asc())
     return top.select(F.row_number().over(window).cast("int").alias("position"), "product_id",
@@ -96,14 +94,14 @@ def top_suppliers_per_country(suppliers: DataFrame, products: DataFrame, sellers
 
 def customer_order_summary(orders: DataFrame, values: DataFrame) -> DataFrame:
     """Per buyer of finished orders: counts, first and last order, spend, average order value."""
-    valued = values.select("order_id", "final_value", F.lit(1).alias("valued"))
+    valued = values.select("order_id", "final_units", F.lit(1).alias("valued"))
     per_order = (finished_orders(orders).where(F.col("customer_id").isNotNull())
                  .select(F.col("id").alias("order_id"), "customer_id", "created_at")
                  .join(valued, "order_id", "left"))
     summary = per_order.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("finished_orders"), F.count("valued").alias("valued_orders"),
         F.min("created_at").alias("first_order_at"), F.max("created_at").alias("last_order_at"),
-        F.coalesce(F.sum("final_value"), F.lit(Decimal(0))).alias("spend"))
+        F.coalesce(F.sum("final_units"), F.lit(0)).alias("spend"))
     spend = pricing.to_money(F.col("spend"))
     return summary.select(
         "customer_id", "finished_orders", "valued_orders", "first_order_at", "last_order_at",
@@ -121,14 +119,15 @@ def monthly_revenue(values: DataFrame, orders: DataFrame) -> DataFrame:
     return (_valued_with_time(values, orders)
             .groupBy(F.date_format("created_at", "yyyy-MM").alias("month")).agg(
                 F.count(F.lit(1)).alias("orders"),
-                *[pricing.to_money(F.sum(c)).alias(c) for c in ("total_value", "discount", "final_value")]))
+                *[pricing.to_money(F.sum(f"{c}_units")).alias(name) for c, name in
+                  (("total", "total_value"), ("discount", "discount"), ("final", "final_value"))]))
 
 
 def daily_revenue_running_total(values: DataFrame, orders: DataFrame) -> DataFrame:
     """Daily net value with a running total; the window sees one row per calendar day."""
     days = (_valued_with_time(values, orders)
             .groupBy(F.to_date("created_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_value").alias("net")))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_units").alias("net")))
     running = F.sum("net").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
     return days.select("day", "orders", pricing.to_money(F.col("net")).alias("final_value"),
                        pricing.to_money(running).alias("running_final_value"))
@@ -150,7 +149,7 @@ def unresolved_coupon_lines(lines: DataFrame) -> DataFrame:
     return (lines.where(pricing.coupon_discounts(F.col("coupon_id")) & F.col("discount_percent").isNull())
             .groupBy("coupon_id").agg(
                 F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count"),
-                _money_sum("total_value").alias("gross_value")))
+                _money_sum("total_units").alias("gross_value")))
 
 
 def finished_orders_without_value(orders: DataFrame, order_items: DataFrame,

@@ -2,6 +2,9 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from tallyhouse.functions import pricing
 from tallyhouse.plans import baskets, marts, orders
 
 
@@ -50,11 +53,22 @@ def test_best_sellers_and_units(spark):
     assert sellers == {100: 3, 101: 4, 102: 3, 104: 4, 105: 1}
 
 
-def test_exact_money_is_decimal_until_published(spark):
+def test_money_is_exact_units_until_published(spark):
     shop_orders, items, products, coupons = _shop(spark)
     lines = orders.priced_lines(shop_orders, items, products, coupons)
     row = lines.where("order_id = 10 AND amount = 2").first()
-    assert row["total_value"] == Decimal("20.00") and row["discount"] == Decimal("2.0000")
+    assert (row["total_units"], row["discount_units"], row["net_units"]) == (200_000, 20_000, 180_000)
+    published = orders.order_lines_priced(lines).where("order_id = 10 AND amount = 2").first()
+    assert (published["total_value"], published["discount"], published["net_value"]) == (20.0, 2.0, 18.0)
+
+
+def test_price_cents_round_trip_awkward_doubles(spark):
+    df = spark.createDataFrame([(19.99,), (0.07,), (1234567.89,), (None,)], "price double")
+    got = [r[0] for r in df.select(pricing.price_cents(df.price)).collect()]
+    assert got == [1999, 7, 123456789, None]
+    back = [r[0] for r in spark.createDataFrame([(Decimal("19.99") * 10000,)], "u decimal(18,0)")
+            .select(pricing.to_money(F.col("u").cast("bigint"))).collect()]
+    assert back == [19.99]
 
 
 def test_pairs_match_brute_force(spark):
