@@ -20,15 +20,19 @@ def product_pair_copurchase(lines: DataFrame, min_orders: int = 5) -> DataFrame:
 
     Uses Spark's parallel FP-growth: each basket is sent, once per item partition, as the
     prefix that precedes the partition's items, and pair counts come out of the per-partition
-    FP-trees. No basket is expanded into all of its pairs.
+    FP-trees. No basket is expanded into all of its pairs, so a huge basket costs its size
+    times the partition count, not its size squared.
     """
     transactions = baskets(lines).select("items")
     total = transactions.count()
     if total == 0:
         return lines.sparkSession.createDataFrame([], "product_a bigint, product_b bigint, orders bigint")
-    # A support of (min_orders - 0.5) / total rounds up to exactly min_orders baskets.
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / total,
-                     minConfidence=1.0).fit(transactions)
+    # A support of (min_orders - 0.5) / total rounds up to exactly min_orders baskets. The
+    # item partitions follow the shuffle partitions, so the mining parallelism scales with
+    # the cluster rather than with the number of input files.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / total, minConfidence=1.0,
+                     numPartitions=partitions).fit(transactions)
     pairs = model.freqItemsets.where(F.size("items") == 2)
     return pairs.select(F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
                         F.col("freq").cast("bigint").alias("orders"))
