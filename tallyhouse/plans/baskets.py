@@ -27,10 +27,9 @@ def product_pair_copurchase(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     total = transactions.count()
     if total == 0:
         return lines.sparkSession.createDataFrame([], "product_a bigint, product_b bigint, orders bigint")
-    # A support of (min_orders - 0.5) / total rounds up to exactly min_orders baskets. The
-    # item partitions follow the shuffle partitions, so the mining parallelism scales with
-    # the cluster rather than with the number of input files.
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A support of (min_orders - 0.5) / total rounds up to exactly min_orders baskets. One
+    # item partition per core keeps every core mining without paying for idle partitions.
+    partitions = lines.sparkSession.sparkContext.defaultParallelism
     model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / total, minConfidence=1.0,
                      numPartitions=partitions).fit(transactions)
     pairs = model.freqItemsets.where(F.size("items") == 2)
