@@ -77,3 +77,16 @@ def test_connected_components_match_union_find(spark):
     got = {r["item"]: (r["component_id"], r["component_size"])
            for r in connected_components(df, "item", "grp").collect()}
     assert got == want
+
+
+def test_next_in_sequence_matches_lead(spark):
+    from tallyhouse.operators.sequence import next_in_sequence
+
+    rng = random.Random(6)
+    rows = [(i, rng.choice([1, 1, 2]), f"2026-02-{rng.randint(1, 6):02d} {rng.randint(0, 23):02d}:30:00")
+            for i in range(200)]
+    df = (spark.createDataFrame(rows, "id long, key long, t string")
+          .withColumn("t", F.to_timestamp_ntz("t")))
+    got = next_in_sequence(df, "key", ["t", "id"], ["id"], F.to_date("t"))
+    want = df.withColumn("next_id", F.lead("id").over(Window.partitionBy("key").orderBy("t", "id")))
+    assert sorted(got.select("id", "next_id").collect()) == sorted(want.select("id", "next_id").collect())
