@@ -11,8 +11,6 @@ converted to double, once, at the end.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +54,13 @@ def line_discount(amount: Column, cents: Column, coupon_id: Column, discount_per
 
 
 def to_money(units: Column) -> Column:
-    """Published money: money units converted exactly to the currency, then to double."""
-    return (units.cast(T.DecimalType(38, 0)) * F.lit(Decimal("0.0001"))).cast(T.DoubleType())
+    """Published money: money units as a double of the currency.
+
+    Below 2^53 units (about 9 x 10^11 currency) both the integer and the power of ten are
+    exact doubles, so the one division is correctly rounded: the same double an exact
+    decimal would convert to, at the cost of a floating-point division.
+    """
+    return units.cast(T.DoubleType()) / F.lit(float(UNITS_PER_CURRENCY))
 
 
 def from_money(value: Column) -> Column:
