@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.plans.orders import ORDER_VALUES_CTE
+from tallyhouse.session import checkpoint_root
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -23,7 +24,9 @@ def product_pair_copurchase(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     FP-trees. No basket is expanded into all of its pairs, so a huge basket costs its size
     times the partition count, not its size squared.
     """
-    transactions = baskets(lines).select("items")
+    # Counting and mining both pass over the baskets; the checkpoint computes them once.
+    checkpoint_root(lines.sparkSession)
+    transactions = baskets(lines).select("items").checkpoint(eager=True)
     total = transactions.count()
     if total == 0:
         return lines.sparkSession.createDataFrame([], "product_a bigint, product_b bigint, orders bigint")
