@@ -1,10 +1,10 @@
 """Streaming views of the login feed.
 
-The feed arrives roughly in order of ``received_at``. An attempt is *late* when it arrives more
-than an hour after it happened; windowed counts exclude late attempts and so can close a
-window once event time has moved two hours past it (one hour of lateness plus slack for
-arrival disorder). Re-sent events are identical rows, so de-duplication keys on the id and the
-event time and its state is dropped once the watermark passes.
+An attempt is *late* when it arrives more than an hour after it happened. Windowed counts
+exclude late attempts, so when the feed arrives in order of ``received_at`` (up to an hour of
+disorder) no counted attempt can be older than event time minus two hours, and a window
+closes once the watermark passes it. Re-sent events are identical rows, so de-duplication
+keys on the id and the event time and its state is dropped once the watermark passes.
 
 Windows are emitted when the watermark passes their end. A finite replay therefore ends with
 an end-of-input marker: a row without an id whose event time lies past the data. It moves the
@@ -21,7 +21,6 @@ from tallyhouse.streaming import runner
 
 LATENESS = "1 hour"
 WINDOW_DELAY = "2 hours"
-ARRIVAL_DISORDER = "1 hour"
 
 
 def as_instant(wall_clock: str) -> F.Column:
@@ -147,18 +146,27 @@ def brute_force_alerts(feed: DataFrame, output: str, checkpoint: str, threshold:
     return runner.append_output(feed.sparkSession, output, ALERTS)
 
 
-def dedupe_login_attempts(feed: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def dedupe_login_attempts(feed: DataFrame, output: str, checkpoint: str,
+                          resend_horizon: str | None = None) -> DataFrame:
     """The feed with re-sent events removed, appended as first occurrences arrive.
 
-    De-duplication keys on the id and the arrival time, which re-sends share, under a
-    watermark on arrival time; late attempts are kept, since lateness is about event time.
+    By default every id seen is remembered, so the result is exact in any arrival order, at
+    the cost of one state row per attempt id (keep such state in the RocksDB state store).
+    With ``resend_horizon`` (say ``"1 day"``) ids are forgotten once arrival time has moved
+    that far past them; re-sends share the arrival time of the original, so this stays exact
+    as long as the feed arrives in order up to that horizon. Late attempts are kept either
+    way: lateness is about event time.
     """
     schema = feed.schema
-    firsts = (feed.withColumn("arrival", as_instant("received_at"))
-              .withWatermark("arrival", ARRIVAL_DISORDER)
-              .where(F.col("id").isNotNull())
-              .dropDuplicates(["id", "arrival"])
-              .drop("arrival"))
+    rows = feed.where(F.col("id").isNotNull())
+    if resend_horizon is None:
+        firsts = rows.dropDuplicates(["id"])
+    else:
+        firsts = (feed.withColumn("arrival", as_instant("received_at"))
+                  .withWatermark("arrival", resend_horizon)
+                  .where(above_watermark(F.col("id").isNotNull(), "arrival"))
+                  .dropDuplicates(["id", "arrival"])
+                  .drop("arrival"))
     runner.run_to_end(firsts.writeStream.outputMode("append").format("parquet").option("path", output),
                       checkpoint)
     return runner.append_output(feed.sparkSession, output, schema)
