@@ -60,3 +60,7 @@ def ingest_product_categories(spark: SparkSession, path: str, warehouse: Warehou
 def ingest_suppliers(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame:
     """Load the supplier list from workbooks."""
     return warehouse.replace("suppliers", read_workbooks(spark, path, schemas.SUPPLIERS))
+
+
+# Reference SQL (DuckDB): loading the order headers changes nothing in them.
+INGEST_ORDERS_SQL = "SELECT * FROM shop_orders"

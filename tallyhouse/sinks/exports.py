@@ -31,3 +31,8 @@ def export_login_attempts_json(login_attempts: DataFrame, folder: str) -> DataFr
     """Write the login feed as JSON Lines (replacing earlier output) and read it back."""
     write_json_lines(login_attempts, folder)
     return read_json_lines(login_attempts.sparkSession, folder, schemas.LOGIN_ATTEMPTS)
+
+
+# Reference SQL (DuckDB): an export reads back to exactly the rows written.
+EXPORT_CUSTOMERS_CSV_SQL = "SELECT * FROM customers"
+EXPORT_LOGIN_ATTEMPTS_JSON_SQL = "SELECT * FROM login_attempts"

@@ -195,47 +195,3 @@ def late_attempts_quarantine(feed: DataFrame, main: str, quarantine: str, checkp
     runner.run_to_end(feed.writeStream.foreachBatch(split), checkpoint)
     return runner.append_output(feed.sparkSession, quarantine, QUARANTINE)
 
-
-# Reference SQL (DuckDB): the final tables of the streaming jobs, computed in one batch.
-_ON_TIME = """(SELECT DISTINCT * FROM login_attempts
-  WHERE received_at <= attempted_at + INTERVAL 1 HOUR)"""
-
-SUCCESSFUL_LOGIN_COUNTS_SQL = """
-SELECT customer_id, count(*) AS login_count FROM login_attempts
-WHERE login_successful AND customer_id IS NOT NULL GROUP BY customer_id"""
-
-LOGIN_OUTCOMES_HOURLY_SQL = """
-SELECT date_trunc('hour', attempted_at) AS window_start,
-       date_trunc('hour', attempted_at) + INTERVAL 1 HOUR AS window_end, channel,
-       count(*) AS attempts, count(*) FILTER (WHERE login_successful) AS successes,
-       count(*) FILTER (WHERE NOT login_successful) AS failures,
-       count(*) FILTER (WHERE login_successful IS NULL) AS unknown_outcome
-FROM """ + _ON_TIME + " GROUP BY 1, 2, 3"
-
-LOGIN_SESSIONS_SQL = """
-WITH attempts AS (SELECT * FROM """ + _ON_TIME + """ WHERE customer_id IS NOT NULL),
-marked AS (
-  SELECT *, CASE WHEN lag(attempted_at) OVER w IS NULL
-                   OR attempted_at > lag(attempted_at) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
-  FROM attempts WINDOW w AS (PARTITION BY customer_id ORDER BY attempted_at)),
-numbered AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY attempted_at
-                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
-             FROM marked)
-SELECT customer_id, min(attempted_at) AS session_start,
-       max(attempted_at) + INTERVAL 30 MINUTE AS session_end, count(*) AS attempts,
-       count(*) FILTER (WHERE login_successful) AS successes
-FROM numbered GROUP BY customer_id, session"""
-
-BRUTE_FORCE_ALERTS_SQL = """
-SELECT customer_id, time_bucket(INTERVAL 10 MINUTE, attempted_at) AS window_start,
-       time_bucket(INTERVAL 10 MINUTE, attempted_at) + INTERVAL 10 MINUTE AS window_end,
-       count(*) FILTER (WHERE NOT login_successful) AS failures
-FROM """ + _ON_TIME + """ WHERE customer_id IS NOT NULL
-GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE NOT login_successful) >= 20"""
-
-DEDUPE_LOGIN_ATTEMPTS_SQL = "SELECT DISTINCT * FROM login_attempts"
-
-LATE_ATTEMPTS_QUARANTINE_SQL = """
-SELECT id, customer_id, attempted_at, received_at,
-       (epoch_us(received_at) - epoch_us(attempted_at)) // 1000000 AS delay_seconds
-FROM login_attempts WHERE received_at > attempted_at + INTERVAL 1 HOUR"""

@@ -6,6 +6,7 @@ from tallyhouse.plans import marts, orders
 
 
 def _tables(spark):
+    # Made-up shop rows for the test, one per case worth checking.
     customers = spark.createDataFrame([
         (1, "Ana", "Lee"), (2, "Bo", None), (3, "Cy", "Ng"), (4, "Di", "Oz"), (2, "Bo", "Two"),
     ], "id long, first_name string, last_name string").selectExpr(

@@ -9,6 +9,7 @@ from tallyhouse.plans import baskets, marts, orders
 
 
 def _shop(spark):
+    # Made-up shop rows for the test, one per case worth checking.
     shop_orders = spark.createDataFrame([
         (10, 1, "FINISHED"), (11, 2, "FINISHED"), (12, 2, "FINISHED"), (13, 3, "finished"),
         (14, 4, "FINISHED"), (15, 1, "FINISHED"), (16, 5, "Finished "), (17, None, None),
