@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.pairs import shared_group_counts
 from tallyhouse.plans.orders import ORDER_VALUES_CTE
-from tallyhouse.session import checkpoint_root
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -19,25 +18,15 @@ def baskets(lines: DataFrame) -> DataFrame:
 def product_pair_copurchase(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of distinct products found together in at least ``min_orders`` baskets.
 
-    Uses Spark's parallel FP-growth: each basket is sent, once per item partition, as the
-    prefix that precedes the partition's items, and pair counts come out of the per-partition
-    FP-trees. No basket is expanded into all of its pairs, so a huge basket costs its size
-    times the partition count, not its size squared.
+    Counted per anchor-product partition (see ``operators.pairs``): a basket travels once per
+    partition of its products, never as one row per pair, and only pairs are counted, so the
+    work does not grow with longer frequent itemsets.
     """
-    # Counting and mining both pass over the baskets; the checkpoint computes them once.
-    checkpoint_root(lines.sparkSession)
-    transactions = baskets(lines).select("items").checkpoint(eager=True)
-    total = transactions.count()
-    if total == 0:
-        return lines.sparkSession.createDataFrame([], "product_a bigint, product_b bigint, orders bigint")
-    # A support of (min_orders - 0.5) / total rounds up to exactly min_orders baskets. One
-    # item partition per core keeps every core mining without paying for idle partitions.
-    partitions = lines.sparkSession.sparkContext.defaultParallelism
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / total, minConfidence=1.0,
-                     numPartitions=partitions).fit(transactions)
-    pairs = model.freqItemsets.where(F.size("items") == 2)
-    return pairs.select(F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-                        F.col("freq").cast("bigint").alias("orders"))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = shared_group_counts(lines.select("product_id", "order_id"), "product_id", "order_id",
+                                min_orders, partitions)
+    return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+                        F.col("groups").alias("orders"))
 
 
 def copurchase_product_components(lines: DataFrame) -> DataFrame:

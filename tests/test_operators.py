@@ -90,3 +90,25 @@ def test_next_in_sequence_matches_lead(spark):
     got = next_in_sequence(df, "key", ["t", "id"], ["id"], F.to_date("t"))
     want = df.withColumn("next_id", F.lead("id").over(Window.partitionBy("key").orderBy("t", "id")))
     assert sorted(got.select("id", "next_id").collect()) == sorted(want.select("id", "next_id").collect())
+
+
+def test_shared_group_counts_match_brute_force(spark):
+    from itertools import combinations
+
+    from tallyhouse.operators.pairs import shared_group_counts
+
+    rng = random.Random(12)
+    memberships = [(rng.choice([1, 2, 3, 3, 3, 4, 5, 6, 7, 8]), g) for g in range(300) for _ in range(rng.randint(1, 5))]
+    memberships += [(i, 999) for i in range(1, 40)]  # one large group
+    groups = {}
+    for item, g in memberships:
+        groups.setdefault(g, set()).add(item)
+    want = {}
+    for members in groups.values():
+        for a, b in combinations(sorted(members), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    df = spark.createDataFrame(memberships, "item long, grp long")
+    for min_groups in (1, 3, 5):
+        got = {(r["item_a"], r["item_b"]): r["groups"]
+               for r in shared_group_counts(df, "item", "grp", min_groups, partitions=3, salts=2).collect()}
+        assert got == {k: v for k, v in want.items() if v >= min_groups}
