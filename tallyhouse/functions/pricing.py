@@ -4,9 +4,10 @@ Money is exact: every amount is carried as a whole number of ten-thousandths of
 currency unit in a 64-bit integer. Prices have two decimals and percents are whole, so gross,
 discount and net of a line are all whole in that unit, and integer arithmetic keeps the work
 inside Spark's generated code (decimal arithmetic above 18 digits falls back to
-``java.math.BigDecimal`` per row). ANSI mode turns an overflow into an error, never into a
-wrong total; the limit is about 9 x 10^14 currency units per sum. Only published results are
-converted to double, once, at the end.
+``java.math.BigDecimal`` per row). Sums, whose totals over a large shop can pass the 64-bit
+range, accumulate as 38-digit decimals (``money_sum``). ANSI mode turns any overflow into an
+error, never into a wrong total. Only published results are converted to double, once, at the
+end.
 """
 
 from __future__ import annotations
@@ -53,6 +54,12 @@ def line_discount(amount: Column, cents: Column, coupon_id: Column, discount_per
         .otherwise(F.lit(0).cast(T.LongType()))
 
 
+def money_sum(units: Column | str) -> Column:
+    """Exact sum of money units, wide enough for the totals of a whole shop (38 digits)."""
+    column = F.col(units) if isinstance(units, str) else units
+    return F.sum(column.cast(T.DecimalType(38, 0)))
+
+
 def to_money(units: Column) -> Column:
     """Published money: money units as a double of the currency.
 

@@ -49,7 +49,7 @@ def customer_spend(values: DataFrame, orders: DataFrame) -> DataFrame:
     units = F.col("final_units") if "final_units" in values.columns else pricing.from_money(F.col("final_value"))
     buyers = orders.select(F.col("id").alias("order_id"), "customer_id")
     return (values.select("order_id", units.alias("units")).join(buyers, "order_id")
-            .groupBy("customer_id").agg(F.sum("units").alias("spend")))
+            .groupBy("customer_id").agg(pricing.money_sum("units").alias("spend")))
 
 
 def _sort_columns(keys: tuple[str, ...]) -> list[Column]:

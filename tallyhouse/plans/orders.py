@@ -76,9 +76,9 @@ def order_values(lines: DataFrame) -> DataFrame:
     items = F.array_sort(F.collect_list(F.struct("product_id", "label")))
     return lines.groupBy("order_id").agg(
         F.array_join(F.transform(items, lambda item: item["label"]), ", ").alias("products_ordered"),
-        F.coalesce(F.sum("total_units"), zero).alias("total_units"),
-        F.coalesce(F.sum("discount_units"), zero).alias("discount_units"),
-        F.coalesce(F.sum("net_units"), zero).alias("final_units"))
+        F.coalesce(pricing.money_sum("total_units"), zero).alias("total_units"),
+        F.coalesce(pricing.money_sum("discount_units"), zero).alias("discount_units"),
+        F.coalesce(pricing.money_sum("net_units"), zero).alias("final_units"))
 
 
 def finished_order_value(values: DataFrame) -> DataFrame:

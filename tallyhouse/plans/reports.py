@@ -18,7 +18,7 @@ from tallyhouse.plans.orders import ORDER_VALUES_CTE, finished_orders
 
 
 def _money_sum(name: str) -> F.Column:
-    return pricing.to_money(F.coalesce(F.sum(name), F.lit(0)))
+    return pricing.to_money(F.coalesce(pricing.money_sum(name), F.lit(0)))
 
 
 def coupon_usage(lines: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def top_products_by_revenue(lines: DataFrame, limit: int = 100) -> DataFrame:
     per partition move; the numbering window then sees at most ``limit`` rows.
     """
     totals = lines.groupBy("product_id", "product_name").agg(
-        F.coalesce(F.sum("net_units"), F.lit(0)).alias("net"), F.sum("amount").alias("units"))
+        F.coalesce(pricing.money_sum("net_units"), F.lit(0)).alias("net"), F.sum("amount").alias("units"))
     top = totals.orderBy(F.col("net").desc(), F.col("product_id").asc()).limit(limit)
     window = Window.orderBy(F.col("net").desc(), F.col("product_id").asc())
     return top.select(F.row_number().over(window).cast("int").alias("position"), "product_id",
@@ -101,7 +101,7 @@ def customer_order_summary(orders: DataFrame, values: DataFrame) -> DataFrame:
     summary = per_order.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("finished_orders"), F.count("valued").alias("valued_orders"),
         F.min("created_at").alias("first_order_at"), F.max("created_at").alias("last_order_at"),
-        F.coalesce(F.sum("final_units"), F.lit(0)).alias("spend"))
+        F.coalesce(pricing.money_sum("final_units"), F.lit(0)).alias("spend"))
     spend = pricing.to_money(F.col("spend"))
     return summary.select(
         "customer_id", "finished_orders", "valued_orders", "first_order_at", "last_order_at",
@@ -119,7 +119,7 @@ def monthly_revenue(values: DataFrame, orders: DataFrame) -> DataFrame:
     return (_valued_with_time(values, orders)
             .groupBy(F.date_format("created_at", "yyyy-MM").alias("month")).agg(
                 F.count(F.lit(1)).alias("orders"),
-                *[pricing.to_money(F.sum(f"{c}_units")).alias(name) for c, name in
+                *[pricing.to_money(pricing.money_sum(f"{c}_units")).alias(name) for c, name in
                   (("total", "total_value"), ("discount", "discount"), ("final", "final_value"))]))
 
 
@@ -127,7 +127,7 @@ def daily_revenue_running_total(values: DataFrame, orders: DataFrame) -> DataFra
     """Daily net value with a running total; the window sees one row per calendar day."""
     days = (_valued_with_time(values, orders)
             .groupBy(F.to_date("created_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_units").alias("net")))
+            .agg(F.count(F.lit(1)).alias("orders"), pricing.money_sum("final_units").alias("net")))
     running = F.sum("net").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
     return days.select("day", "orders", pricing.to_money(F.col("net")).alias("final_value"),
                        pricing.to_money(running).alias("running_final_value"))
