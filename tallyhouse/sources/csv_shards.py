@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 import io
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -51,9 +52,13 @@ def read_csv_shards(spark: SparkSession, pattern: str, schema: T.StructType) ->
     files = list_files(spark, pattern)
     if not files:
         raise FileNotFoundError(f"no CSV file matches {pattern}")
+    # Only each file's first line is read; the reads overlap so that many small requests to
+    # object storage do not queue one after another.
+    with ThreadPoolExecutor(max_workers=min(64, len(files))) as pool:
+        headers = list(pool.map(lambda path: header_columns(read_first_line(spark, path)), files))
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path in files:
-        groups[tuple(header_columns(read_first_line(spark, path)))].append(path)
+    for path, header in zip(files, headers):
+        groups[tuple(header)].append(path)
     parts = []
     for columns, paths in groups.items():
         raw = T.StructType([T.StructField(c, T.StringType()) for c in columns])
