@@ -21,22 +21,29 @@ LOADS = ("customers", "login_attempts", "orders", "order_items", "coupons", "pro
          "product_categories", "suppliers")
 
 
+# Intermediate tables a refresh stores for its own later steps; they are not reported.
+STAGING = ("_priced_lines",)
+
+
 def derived_steps(w: Warehouse) -> list[tuple[str, Callable[[], DataFrame]]]:
-    """The derived tables in an order where every input is stored before it is read."""
-    def lines() -> DataFrame:
-        return orders.priced_lines(w.table("finished_orders"), w.table("order_items"),
-                                   w.table("products"), w.table("coupons"))
+    """The derived tables in an order where every input is stored before it is read.
 
+    The priced order lines feed both the order values and the best sellers; they are stored
+    once, so the largest join of the refresh runs once.
+    """
     return [
         ("finished_orders", lambda: orders.finished_orders(w.table("orders"))),
         ("successful_logins", lambda: marts.successful_logins(w.table("login_attempts"))),
         ("customer_login_count", lambda: marts.customer_login_count(
             w.table("successful_logins"), w.table("customers"))),
-        ("finished_order_value", lambda: orders.finished_order_value(orders.order_values(lines()))),
+        ("_priced_lines", lambda: orders.priced_lines(w.table("finished_orders"), w.table("order_items"),
+                                                      w.table("products"), w.table("coupons"))),
+        ("finished_order_value", lambda: orders.finished_order_value(
+            orders.order_values(w.table("_priced_lines")))),
         ("best_customers", lambda: marts.best_customers(
             w.table("customer_login_count"), w.table("customers"), w.table("finished_order_value"),
             w.table("orders"))),
-        ("best_sellers", lambda: marts.best_sellers(lines())),
+        ("best_sellers", lambda: marts.best_sellers(w.table("_priced_lines"))),
         ("best_suppliers", lambda: marts.best_suppliers(
             w.table("suppliers"), w.table("products"), w.table("product_categories"),
             w.table("best_sellers"))),
@@ -57,7 +64,8 @@ def refresh_all_tables(spark: SparkSession, loaders: dict[str, Callable[[], Data
             .json(f"{log}/{name}")
         del stored
     counts = [warehouse.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name, _ in steps]
+              .select(F.lit(name).alias("table_name"), "row_count") for name, _ in steps
+              if name not in STAGING]
     report = counts[0]
     for part in counts[1:]:
         report = report.unionByName(part)
