@@ -38,6 +38,7 @@ def as_wall_clock(instant: F.Column) -> F.Column:
 
 
 def is_late() -> F.Column:
+    """True for an attempt that reached the collector more than an hour after it happened."""
     return F.col("received_at") > F.col("attempted_at") + F.expr(f"INTERVAL {LATENESS}")
 
 

@@ -75,3 +75,14 @@ def test_a_plan_may_not_replace_its_own_input(spark):
     except ValueError:
         return
     raise AssertionError("overwriting an input table was allowed")
+
+
+def test_net_is_gross_minus_discount_when_every_coupon_resolves(spark):
+    from pyspark.sql import functions as F
+
+    shop = ShopTables(spark, folder("odd"))
+    lines = orders.priced_lines(shop.orders, shop.order_items, shop.products, shop.coupons)
+    unresolved = lines.where(F.col("discount_units").isNull() | F.col("total_units").isNull()).select("order_id")
+    values = orders.order_values(lines).join(unresolved, "order_id", "left_anti")
+    mismatched = values.where(F.col("total_units") - F.col("discount_units") != F.col("final_units"))
+    assert values.count() > 0 and mismatched.count() == 0
