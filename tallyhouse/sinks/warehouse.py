@@ -33,6 +33,16 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def sql(self, query: str, *names: str) -> DataFrame:
+        """Run ``query`` with the named stored tables visible to it as views of the same names.
+
+        The views only wrap the Parquet scans, so filters and column choices in the query still
+        reach the files.
+        """
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
 
 def _local(path: str) -> str:
     """A path without a ``file:`` scheme, for comparing local and qualified spellings."""

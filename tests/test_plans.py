@@ -86,3 +86,12 @@ def test_net_is_gross_minus_discount_when_every_coupon_resolves(spark):
     values = orders.order_values(lines).join(unresolved, "order_id", "left_anti")
     mismatched = values.where(F.col("total_units") - F.col("discount_units") != F.col("final_units"))
     assert values.count() > 0 and mismatched.count() == 0
+
+
+def test_warehouse_sql_reads_stored_tables(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    shop = ShopTables(spark, folder("sf0.001"))
+    warehouse.replace("finished_orders", orders.finished_orders(shop.orders))
+    got = warehouse.sql("SELECT count(*) AS n FROM finished_orders WHERE customer_id IS NOT NULL",
+                        "finished_orders").first()["n"]
+    assert got == orders.finished_orders(shop.orders).where("customer_id IS NOT NULL").count()
