@@ -17,8 +17,9 @@ from tallyhouse.session import checkpoint_root
 def connected_components(edges: DataFrame, item: str, group: str, max_rounds: int = 100) -> DataFrame:
     """``(item, component_id, component_size)``; a component is named by its smallest item.
 
-    ``edges`` holds (item, group) memberships. Stops when a round changes no label; the
-    number of rounds grows with the graph's diameter, not its size.
+    ``edges`` holds (item, group) memberships. Stops when a round changes no label; with
+    pointer jumping the number of rounds grows with the logarithm of the graph's diameter,
+    not with its size.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select(item, group).where(F.col(item).isNotNull() & F.col(group).isNotNull()) \
@@ -27,9 +28,14 @@ def connected_components(edges: DataFrame, item: str, group: str, max_rounds: in
     for _ in range(max_rounds):
         group_label = links.join(labels, item).groupBy(group).agg(F.min("label").alias("label"))
         proposed = (links.join(group_label, group).groupBy(item).agg(F.min("label").alias("label")))
-        updated = (labels.join(proposed.withColumnRenamed("label", "proposed"), item, "left")
-                   .select(item, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("moved"))
+        merged = (labels.join(proposed.withColumnRenamed("label", "proposed"), item, "left")
+                  .select(item, "label", F.least("label", F.coalesce("proposed", "label")).alias("new")))
+        # Pointer jumping: a label names an item of the same component, so taking that item's
+        # label too is safe and halves the remaining distance on long chains.
+        jumps = merged.select(F.col(item).alias("new"), F.col("new").alias("jump"))
+        updated = (merged.join(jumps, "new", "left")
+                   .select(item, F.least("new", F.coalesce("jump", "new")).alias("next"), "label")
+                   .select(item, F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("moved"))
                    .checkpoint(eager=True))
         labels = updated.select(item, "label")
         if updated.where(F.col("moved")).isEmpty():

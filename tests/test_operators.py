@@ -112,3 +112,12 @@ def test_shared_group_counts_match_brute_force(spark):
         got = {(r["item_a"], r["item_b"]): r["groups"]
                for r in shared_group_counts(df, "item", "grp", min_groups, partitions=3, salts=2).collect()}
         assert got == {k: v for k, v in want.items() if v >= min_groups}
+
+
+def test_components_settle_quickly_on_a_long_chain(spark):
+    # Items 1..128 linked in a chain by groups {i, i+1}: plain propagation would need about 64
+    # rounds, pointer jumping about a dozen.
+    edges = [(i, i) for i in range(1, 128)] + [(i + 1, i) for i in range(1, 128)]
+    df = spark.createDataFrame(edges, "item long, grp long")
+    got = connected_components(df, "item", "grp", max_rounds=16).collect()
+    assert {(r["component_id"], r["component_size"]) for r in got} == {(1, 128)} and len(got) == 128
