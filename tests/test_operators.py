@@ -121,3 +121,21 @@ def test_components_settle_quickly_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "item long, grp long")
     got = connected_components(df, "item", "grp", max_rounds=16).collect()
     assert {(r["component_id"], r["component_size"]) for r in got} == {(1, 128)} and len(got) == 128
+
+
+def test_shared_group_counts_slice_large_groups(spark, monkeypatch):
+    from itertools import combinations
+
+    from tallyhouse.operators import pairs
+
+    monkeypatch.setattr(pairs, "PAIR_BUDGET", 7)
+    groups = {0: list(range(1, 30)), 1: list(range(10, 25)), 2: [3, 4], 3: list(range(5, 15))}
+    memberships = [(i, g) for g, members in groups.items() for i in members]
+    want = {}
+    for members in groups.values():
+        for a, b in combinations(sorted(members), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    df = spark.createDataFrame(memberships, "item long, grp long")
+    got = {(r["item_a"], r["item_b"]): r["groups"]
+           for r in pairs.shared_group_counts(df, "item", "grp", 2, partitions=2).collect()}
+    assert got == {k: v for k, v in want.items() if v >= 2}
