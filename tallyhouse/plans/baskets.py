@@ -10,11 +10,6 @@ from tallyhouse.operators.pairs import shared_group_counts
 from tallyhouse.plans.orders import ORDER_VALUES_CTE
 
 
-def baskets(lines: DataFrame) -> DataFrame:
-    """One row per valued order with the set of distinct products on its priced lines."""
-    return lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
-
-
 def product_pair_copurchase(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of distinct products found together in at least ``min_orders`` baskets.
 
