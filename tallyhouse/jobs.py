@@ -315,3 +315,9 @@ def weekly_product_demand_forecast(spark: SparkSession, source_dir: str) -> Data
     """Next week's units per product from recent weekly sales."""
     shop = ShopTables(spark, source_dir)
     return models.weekly_product_demand_forecast(_lines(shop), shop.orders)
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: buyers who bought it again and the days between their purchases."""
+    shop = ShopTables(spark, source_dir)
+    return customers.repeat_purchase_interval(_lines(shop), shop.orders)

@@ -82,3 +82,30 @@ def test_segments_cover_every_buyer_once(spark):
     summary = jobs.customer_order_summary(spark, folder("sf0.001"))
     assert segments.count() == summary.count() == segments.select("customer_id").distinct().count()
     assert {r["segment"] for r in segments.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_repeat_purchase_interval_matches_brute_force(spark):
+    from pyspark.sql import Window
+
+    source = folder("sf0.01")
+    got = {r["product_id"]: r for r in jobs.repeat_purchase_interval(spark, source).collect()}
+    shop = ShopTables(spark, source)
+    lines = orders.priced_lines(shop.orders, shop.order_items, shop.products, shop.coupons)
+    bought = (lines.select("order_id", "product_id").distinct()
+              .join(shop.orders.where("customer_id IS NOT NULL")
+                    .select(F.col("id").alias("order_id"), "customer_id", "created_at"), "order_id"))
+    w = Window.partitionBy("customer_id", "product_id").orderBy("created_at", "order_id")
+    gaps = (bought.withColumn("prev", F.lag("created_at").over(w)).where("prev IS NOT NULL")
+            .select("product_id", "customer_id",
+                    (F.expr("timestampdiff(SECOND, prev, created_at)") / 86400.0).alias("days")))
+    exact = {r["product_id"]: r for r in gaps.groupBy("product_id").agg(
+        F.count_distinct("customer_id").alias("b"), F.count(F.lit(1)).alias("n"), F.avg("days").alias("m"),
+        F.collect_list("days").alias("all")).collect()}
+    assert set(got) == set(exact)
+    for product, row in exact.items():
+        mine = got[product]
+        assert (mine["repeat_buyers"], mine["repeats"]) == (row["b"], row["n"])
+        assert math.isclose(mine["mean_days"], row["m"], rel_tol=1e-9)
+        values = sorted(row["all"])
+        rank = values.index(mine["median_days"]) + 1 if mine["median_days"] in values else None
+        assert rank is not None and abs(rank - 0.5 * len(values)) <= 0.01 * len(values) + 1
