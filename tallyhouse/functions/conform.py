@@ -35,7 +35,11 @@ def cast_value(df: DataFrame, name: str, target: T.DataType) -> Column:
     if source == target:
         return column
     if isinstance(target, T.TimestampNTZType) and isinstance(source, T.StringType):
-        return F.to_timestamp_ntz(column)
+        # ISO-8601 text, or whole milliseconds since 1970 as some exporters write them.
+        millis = F.when(column.rlike(r"^\s*-?[0-9]+\s*$"), column.cast(T.LongType()))
+        return F.when(millis.isNotNull(), _from_epoch_millis(millis)).otherwise(F.to_timestamp_ntz(column))
+    if isinstance(target, T.TimestampNTZType) and isinstance(source, (T.LongType, T.IntegerType)):
+        return _from_epoch_millis(column)
     if isinstance(target, T.LongType) and isinstance(source, (T.DoubleType, T.FloatType)):
         return F.when(F.isnan(column), None).otherwise(column).cast(T.LongType())
     if isinstance(target, T.LongType) and isinstance(source, T.StringType):
@@ -47,3 +51,8 @@ def cast_value(df: DataFrame, name: str, target: T.DataType) -> Column:
         return (F.when(word.isin("true", "t", "1", "yes"), F.lit(True))
                 .when(word.isin("false", "f", "0", "no"), F.lit(False)))
     return column.cast(target)
+
+
+def _from_epoch_millis(millis: Column) -> Column:
+    """Milliseconds since 1970 as a wall-clock timestamp, independent of the session time zone."""
+    return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()))

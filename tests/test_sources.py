@@ -146,3 +146,12 @@ def test_json_lines_export_round_trip(spark):
     exports.export_login_attempts_json(df, folder)
     back = exports.export_login_attempts_json(df, folder)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_conform_reads_epoch_milliseconds_and_iso_text(spark):
+    from tallyhouse.functions.conform import conform
+
+    df = spark.createDataFrame([("1751328000123", "5"), ("2025-07-01T00:00:00.123456", "6"), (None, None)],
+                               "attempted_at string, id string")
+    got = [(r["id"], str(r["attempted_at"])) for r in conform(df, schemas.LOGIN_ATTEMPTS).collect()]
+    assert got == [(5, "2025-07-01 00:00:00.123000"), (6, "2025-07-01 00:00:00.123456"), (None, "None")]
