@@ -321,3 +321,8 @@ def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product: buyers who bought it again and the days between their purchases."""
     shop = ShopTables(spark, source_dir)
     return customers.repeat_purchase_interval(_lines(shop), shop.orders)
+
+
+def coupon_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Basket size and value of orders per coupon used, against orders without a coupon."""
+    return reports.coupon_effectiveness(_lines(ShopTables(spark, source_dir)))

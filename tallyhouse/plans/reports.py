@@ -165,6 +165,30 @@ def finished_orders_without_value(orders: DataFrame, order_items: DataFrame,
                     .alias("reason")))
 
 
+def coupon_effectiveness(lines: DataFrame) -> DataFrame:
+    """Basket size and value of valued orders per coupon used, against orders without one.
+
+    An order counts once under every coupon id on its priced lines; orders whose lines carry
+    no coupon form the NULL row. Per row: orders, and the mean number of priced lines, net
+    value and discount per order.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(pricing.money_sum("net_units"), F.lit(0)).alias("net"),
+        F.coalesce(pricing.money_sum("discount_units"), F.lit(0)).alias("off"),
+        F.collect_set("coupon_id").alias("coupons"))
+    tagged = per_order.select(
+        "order_id", "lines", "net", "off",
+        F.explode_outer(F.when(F.size("coupons") > 0, F.col("coupons"))).alias("coupon_id"))
+    grouped = tagged.groupBy("coupon_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"),
+        pricing.money_sum("net").alias("net"), pricing.money_sum("off").alias("off"))
+    return grouped.select(
+        "coupon_id", "orders", (F.col("lines") / F.col("orders")).alias("avg_lines"),
+        (pricing.to_money(F.col("net")) / F.col("orders")).alias("avg_final_value"),
+        (pricing.to_money(F.col("off")) / F.col("orders")).alias("avg_discount"))
+
+
 # Reference SQL (DuckDB) for the reports.
 COUPON_USAGE_SQL = "WITH " + ORDER_VALUES_CTE + """
 SELECT coupon_id, coupon_id BETWEEN 1 AND 10 AS discounting, count(*) AS line_count,
@@ -257,3 +281,15 @@ SELECT o.id AS order_id, o.customer_id, o.created_at,
             ELSE 'no_lines' END AS reason
 FROM shop_orders o
 WHERE o.status = 'FINISHED' AND o.id NOT IN (SELECT order_id FROM order_values)"""
+
+COUPON_EFFECTIVENESS_SQL = "WITH " + ORDER_VALUES_CTE + """,
+per_order AS (SELECT order_id, count(*) AS lines, coalesce(sum(net_value), 0) AS net,
+                     coalesce(sum(discount), 0) AS off FROM priced GROUP BY order_id),
+tags AS (SELECT DISTINCT order_id, coupon_id FROM priced WHERE coupon_id IS NOT NULL
+         UNION ALL
+         SELECT order_id, NULL FROM per_order
+         WHERE order_id NOT IN (SELECT order_id FROM priced WHERE coupon_id IS NOT NULL))
+SELECT t.coupon_id, count(*) AS orders, sum(p.lines) / count(*) AS avg_lines,
+       CAST(sum(p.net) AS DOUBLE) / count(*) AS avg_final_value,
+       CAST(sum(p.off) AS DOUBLE) / count(*) AS avg_discount
+FROM tags t JOIN per_order p ON p.order_id = t.order_id GROUP BY t.coupon_id"""
