@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tallyhouse.sources.files import list_files
+from tallyhouse.sources.files import list_files, read_small_text, write_small_text
 
 
 class VersionedTable:
@@ -30,12 +30,10 @@ class VersionedTable:
         return self._log
 
     def _read_log(self) -> list[dict]:
-        files = list_files(self.spark, f"{self.root}/_commits/*.json/part-*")
-        if not files:
-            return []
         # One tiny record per applied batch: bounded by the number of batches, not by data.
-        records = self.spark.read.schema("seq long, batch string, version string").json(files).collect()
-        return sorted((r.asDict() for r in records), key=lambda r: r["seq"])
+        records = [json.loads(read_small_text(self.spark, path))
+                   for path in list_files(self.spark, f"{self.root}/_commits/*.json")]
+        return sorted(records, key=lambda r: r["seq"])
 
     def applied(self) -> list[str]:
         """Batch keys in the order they were applied (a re-applied key appears again)."""
@@ -53,7 +51,6 @@ class VersionedTable:
         version = f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{version}")
         record = json.dumps({"seq": seq, "batch": batch, "version": version})
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("errorifexists") \
-            .text(f"{self.root}/_commits/{seq:06d}.json")
+        write_small_text(self.spark, f"{self.root}/_commits/{seq:06d}.json", record)
         self._log = self._commits() + [{"seq": seq, "batch": batch, "version": version}]
         return self.current()

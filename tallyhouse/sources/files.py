@@ -25,3 +25,36 @@ def read_first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str
         return (line or "")[:limit]
     finally:
         stream.close()
+
+
+def _path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file (a commit record, say); fails if it already exists."""
+    hpath, fs = _path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file."""
+    jvm = spark.sparkContext._jvm
+    hpath, fs = _path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
