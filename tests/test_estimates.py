@@ -109,3 +109,21 @@ def test_repeat_purchase_interval_matches_brute_force(spark):
         values = sorted(row["all"])
         rank = values.index(mine["median_days"]) + 1 if mine["median_days"] in values else None
         assert rank is not None and abs(rank - 0.5 * len(values)) <= 0.01 * len(values) + 1
+
+
+def test_exact_percentiles_with_a_coarse_sketch(spark):
+    import random
+    from decimal import Decimal
+
+    from tallyhouse.plans import distribution
+
+    rng = random.Random(4)
+    values = [rng.choice([0, 5, 5, 7, 100]) * 10_000 + rng.randint(0, 3) for _ in range(997)]
+    df = spark.createDataFrame([(v,) for v in values], "final_units long")
+    ordered = sorted(values)
+    for accuracy in (10, 10_000):
+        got = {r["fraction"]: r["value"] for r in
+               distribution.final_value_percentiles(df, accuracy=accuracy).collect()}
+        want = {float(f): ordered[math.ceil(Decimal(f) * len(values)) - 1] / 10_000
+                for f in distribution.FRACTIONS}
+        assert got == want
