@@ -54,3 +54,22 @@ def test_supplier_profiles(spark):
     # wins; Bolt has no sales; Core has no categorised product and is absent.
     assert profiles == {1: (1, "Acme", "ID", "Office", 6), 2: (2, "Bolt", None, "Home", 0)}
     assert sellers.where(F.col("product_id") == 100).first()["product_purchased"] == 3
+
+
+def test_quarantine_reasons_in_order(spark):
+    from tallyhouse.plans import quality
+
+    # Made-up order lines, one per rejection reason, plus a repeated clean line.
+    shop_orders = spark.createDataFrame([(1, 1, "FINISHED")], "id long, customer_id long, status string")
+    products = spark.createDataFrame([(10, "Pen", 1.0)], "id long, name string, price double")
+    coupons = spark.createDataFrame([(5, 10)], "id long, discount_percent long")
+    items = spark.createDataFrame([
+        (2, 99, 0, 7), (1, 99, 0, 7), (1, 10, 0, 7), (1, 10, None, None), (1, 10, 2, 7),
+        (1, 10, 2, 5), (1, 10, 2, 5), (1, 10, 1, None)],
+        "order_id long, product_id long, amount long, coupon_id long")
+    got = sorted((tuple(r) for r in quality.classify_order_items(items, shop_orders, products, coupons).collect()),
+                 key=repr)
+    assert got == sorted([
+        (2, 99, 0, 7, "unknown_order"), (1, 99, 0, 7, "unknown_product"), (1, 10, 0, 7, "bad_amount"),
+        (1, 10, None, None, "bad_amount"), (1, 10, 2, 7, "unknown_coupon"), (1, 10, 2, 5, None),
+        (1, 10, 2, 5, None), (1, 10, 1, None, None)], key=repr)
