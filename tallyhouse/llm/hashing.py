@@ -24,3 +24,66 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     out *= _M2
     out ^= out >> np.uint64(32)
     return out
+
+
+_FIELDS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BASE = np.uint64(0xD1342543DE82EF95)
+_SPACE = np.zeros(256, bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def shingles(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words in texts that lie end to end, and each text's bounds.
+
+    A to Z count as lower case. A text with fewer words gives one hash of them all, one without
+    words none. The memory used is a small multiple of ``data``.
+    """
+    space = _SPACE[data]
+    edge = np.zeros(len(data) + 1, bool)  # where a text starts, a word may start too
+    edge[ends] = True
+    word = ~space
+    starts = np.flatnonzero(word & (np.r_[True, space[:-1]] | edge[:-1]))
+    stops = np.flatnonzero(word & (np.r_[space[1:], True] | edge[1:])) + 1
+    if not len(starts):
+        return np.empty(0, np.uint64), np.zeros(len(ends), np.int64)
+    # A polynomial of each word's bytes, as the sum of the terms from its start.
+    length = stops - starts
+    inner = np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
+    powers = np.full(int(length.max()), _BASE)
+    powers[0] = 1
+    powers = np.multiply.accumulate(powers)
+    terms = _FIELDS[_LOWER[data[word]]] * powers[inner]
+    hashes = np.add.reduceat(terms, np.cumsum(length) - length)
+    hashes = combine(hashes, length.astype(np.uint64))
+    bounds = np.searchsorted(starts, ends)
+    count = np.diff(bounds)
+    runs = hashes
+    for shift in range(1, size):
+        runs = combine(runs[:-1], hashes[shift:]) if len(runs) > 1 else runs[:0]
+    first, kept = bounds[:-1], np.maximum(count - size + 1, 0)
+    out_bounds = np.r_[0, np.cumsum(np.where(count >= size, kept, count > 0))]
+    out = np.empty(int(out_bounds[-1]), np.uint64)
+    long_ones = count >= size
+    take = np.repeat(first[long_ones] - np.cumsum(kept[long_ones]) + kept[long_ones], kept[long_ones]) + np.arange(int(kept.sum()))
+    full = np.repeat(long_ones, np.diff(out_bounds))
+    out[full] = runs[take]
+    for row in np.flatnonzero((count > 0) & ~long_ones):
+        own = hashes[first[row]:first[row] + 1]
+        for i in range(1, count[row]):
+            own = combine(own, hashes[first[row] + i:first[row] + i + 1])
+        out[out_bounds[row]] = own[0]
+    return out, out_bounds
+
+
+def shingle_sets(column: pa.Array, size: int, step: int = 1 << 20):
+    """The sorted distinct shingle hashes of each text, ``step`` bytes of text at a time."""
+    data, ends = text_bytes(column)
+    row = 0
+    while row < len(ends) - 1:
+        stop = max(int(np.searchsorted(ends, ends[row] + step, side="right")) - 1, row + 1)
+        hashes, bounds = shingles(data[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row], size)
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            yield np.unique(hashes[a:b])
+        row = stop
