@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -69,21 +71,28 @@ def shingles(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray,
     take = np.repeat(first[long_ones] - np.cumsum(kept[long_ones]) + kept[long_ones], kept[long_ones]) + np.arange(int(kept.sum()))
     full = np.repeat(long_ones, np.diff(out_bounds))
     out[full] = runs[take]
-    for row in np.flatnonzero((count > 0) & ~long_ones):
-        own = hashes[first[row]:first[row] + 1]
-        for i in range(1, count[row]):
-            own = combine(own, hashes[first[row] + i:first[row] + i + 1])
-        out[out_bounds[row]] = own[0]
+    short = np.flatnonzero((count > 0) & ~long_ones)
+    own = hashes[first[short]]
+    for i in range(1, size - 1):
+        more = count[short] > i
+        own[more] = combine(own[more], hashes[first[short][more] + i])
+    out[out_bounds[short]] = own
     return out, out_bounds
 
 
-def shingle_sets(column: pa.Array, size: int, step: int = 1 << 20):
-    """The sorted distinct shingle hashes of each text, ``step`` bytes of text at a time."""
+def text_parts(column: pa.Array, step: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' bytes and bounds, about ``step`` bytes at a time, whole texts only."""
     data, ends = text_bytes(column)
     row = 0
     while row < len(ends) - 1:
         stop = max(int(np.searchsorted(ends, ends[row] + step, side="right")) - 1, row + 1)
-        hashes, bounds = shingles(data[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row], size)
+        yield data[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
+        row = stop
+
+
+def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    for data, ends in text_parts(column):
+        hashes, bounds = shingles(data, ends, size)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             yield np.unique(hashes[a:b])
-        row = stop

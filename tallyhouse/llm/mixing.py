@@ -86,10 +86,12 @@ def take_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
     Keeps the columns of ``documents``. A document taken in part ends after its last taken word.
     """
-    plan = mix.where("taken > 0").select(F.col("doc_id").alias("_th_id"), "size", "taken")
+    plan = mix.where("taken > 0").select(F.col("doc_id").alias("_th_id"), F.col("size").alias("_th_size"),
+                                         F.col("taken").alias("_th_taken"))
+    size, taken = F.col("_th_size"), F.col("_th_taken")
     copies = documents.join(plan, F.col("doc_id") == F.col("_th_id")).withColumn(
-        "_th_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    part = F.col("taken") - (F.col("_th_copy") - 1) * F.col("size")
+        "_th_copy", F.explode(F.sequence(F.lit(1), F.ceil(taken / size).cast("int"))))
+    part = taken - (F.col("_th_copy") - 1) * size
     first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), part, F.lit("}+"))
     cut = F.call_function("regexp_extract", F.col("text"), first_words, F.lit(0))
-    return copies.withColumn("text", F.when(part >= F.col("size"), F.col("text")).otherwise(cut)).select(*documents.columns)
+    return copies.withColumn("text", F.when(part >= size, F.col("text")).otherwise(cut)).select(*documents.columns)

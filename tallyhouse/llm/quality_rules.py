@@ -37,7 +37,7 @@ def _repeated_words(word_list: Column, hashes: Column) -> Column:
     marked = F.filter(
         F.arrays_zip(ordered.alias("own"), F.concat(F.array(F.lit(None)), ordered).alias("before"),
                      F.slice(ordered, 2, F.size(word_list)).alias("after")),
-        lambda r: r["own"]["h"].eqNullSafe(r["before"]["h"]) | r["own"]["h"].eqNullSafe(r["after"]["h"]))
+        lambda r: r["own"].isNotNull() & (r["own"]["h"].eqNullSafe(r["before"]["h"]) | r["own"]["h"].eqNullSafe(r["after"]["h"])))
     places = F.flatten(F.transform(marked, lambda r: F.array(*[r["own"]["i"] + k for k in range(3)])))
     return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.size(F.array_distinct(places))).otherwise(0)
 
