@@ -112,6 +112,14 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(stars, "set_id", "centre_id").select("set_id", "component_id")
 
 
+def _apart(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the group of each set, ``own``, and that of its centre, ``main``."""
+    group_of = lambda name: groups.select(F.col("set_id").alias(name), F.col("component_id").alias(f"{name}_group"))
+    return (placed.join(group_of("set_id"), "set_id", "left").join(group_of("centre_id"), "centre_id", "left")
+            .withColumn("own", F.coalesce("set_id_group", "set_id"))
+            .withColumn("main", F.coalesce("centre_id_group", "centre_id")))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -137,9 +145,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     # A partner lacks at most this many n-grams of the set; those that no other set holds come first.
     rare = F.floor((100 - PERCENT) * F.col("size") / 100) + 1 - (F.col("size") - F.size("grams"))
-    ends = lists.select("set_id", "size", F.size("grams").alias("common"),
-                        F.explode(F.slice("grams", -F.least(rare, F.size("grams")).cast("int"),
-                                          F.least(rare, F.size("grams")).cast("int"))).alias("gram"))
+    rare = F.least(rare, F.size("grams")).cast("int")
+    ends = (lists.select("set_id", "size", F.size("grams").alias("common"), rare.alias("rare"),
+                         F.posexplode(F.slice("grams", -rare, rare)).alias("at", "gram"))
+            .withColumn("place", F.col("common") - F.col("rare") + F.col("at") + 1).drop("rare", "at"))
     own_share = (F.col("size") - F.col("common")) / F.col("size")
     centres = ends.groupBy("gram").agg(F.min(F.struct(own_share.alias("own_share"), "set_id")).alias("centre"),
                                        F.count(F.lit(1)).alias("n")).where("n > 1").select("gram", "centre.set_id")
@@ -148,15 +157,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     links = _linked(stars, lists).checkpoint()
     groups = _groups(links)
 
-    group_of = lambda name: groups.select(F.col("set_id").alias(name), F.col("component_id").alias(f"{name}_group"))
-    grouped = (placed.join(group_of("set_id"), "set_id", "left").join(group_of("centre_id"), "centre_id", "left")
-               .withColumn("own", F.coalesce("set_id_group", "set_id"))
-               .withColumn("main", F.coalesce("centre_id_group", "centre_id")))
-    apart = grouped.where("own != main").select("gram", F.col("set_id").alias("a"), F.col("own").alias("a_group"),
-                                                F.col("size").alias("a_size"), F.col("common").alias("a_common"))
-    rest = (apart.join(grouped.where("set_id != centre_id"), "gram")
+    apart = _apart(placed, groups)
+    # At the rarest n-gram that two sets share, no more can be shared than what stands before it in both.
+    alone = apart.where("own != main").select("gram", F.col("set_id").alias("a"), F.col("own").alias("a_group"),
+                                              F.col("size").alias("a_size"), F.col("place").alias("a_place"))
+    rest = (alone.join(apart.where("set_id != centre_id"), "gram")
             .where((F.col("own") != F.col("a_group")) & ((F.col("own") == F.col("main")) | (F.col("a") < F.col("set_id")))
-                   & (F.least("a_common", "common") >= _needed(F.col("a_size"), F.col("size"))))
+                   & (F.least("a_place", "place") >= _needed(F.col("a_size"), F.col("size"))))
             .select(F.col("a").alias("set_id"), F.col("set_id").alias("centre_id")).distinct())
     more = _linked(rest, lists).checkpoint()
     if not more.isEmpty():
