@@ -19,7 +19,7 @@ from tallyhouse.session import checkpoint_root
 WEIGHTS = (3, 1, 2)  # of the sources in order of name, repeating
 SHARE = 1.5  # words in the mix, for each word of the corpus
 EPOCHS = 2  # most times that a document is taken
-_RANGE_ROWS = 20_000  # documents ordered together
+_RANGE_ROWS = 2_000  # documents ordered together
 
 
 def word_count(text: Column) -> Column:
