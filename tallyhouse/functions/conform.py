@@ -44,15 +44,23 @@ def cast_value(df: DataFrame, name: str, target: T.DataType) -> Column:
         return F.when(F.isnan(column), None).otherwise(column).cast(T.LongType())
     if isinstance(target, T.LongType) and isinstance(source, T.StringType):
         # Whole numbers written as floats (``2000001.0``) load as integers.
-        return F.when(column.rlike(r"^\s*-?[0-9]+\s*$"), column.cast(T.LongType())) \
-            .otherwise(column.cast(T.DoubleType()).cast(T.LongType()))
+        value = column.cast(T.DoubleType())
+        return (F.when(column.rlike(r"^\s*-?[0-9]+\s*$"), column.cast(T.LongType()))
+                .when(value.isNotNull() & (value != F.floor(value)), _reject(name, column).cast(T.LongType()))
+                .otherwise(value.cast(T.LongType())))
     if isinstance(target, T.BooleanType) and isinstance(source, T.StringType):
         word = F.lower(F.trim(column))
         return (F.when(word.isin("true", "t", "1", "yes"), F.lit(True))
-                .when(word.isin("false", "f", "0", "no"), F.lit(False)))
+                .when(word.isin("false", "f", "0", "no"), F.lit(False))
+                .when(word != "", _reject(name, column).cast(T.BooleanType())))
     return column.cast(target)
 
 
+def _reject(name: str, value: Column) -> Column:
+    """An error that names the column and the text that its type cannot hold."""
+    return F.raise_error(F.concat(F.lit(f"column {name} cannot hold: "), value))
+
+
 def _from_epoch_millis(millis: Column) -> Column:
     """Milliseconds since 1970 as a wall-clock timestamp, independent of the session time zone."""
     return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()))

@@ -14,22 +14,24 @@ from pyspark.sql import functions as F
 from tallyhouse.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, item: str, group: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, item: str, group: str) -> DataFrame:
     """``(item, component_id, component_size)``; a component is named by its smallest item.
 
-    ``edges`` holds (item, group) memberships. Stops when a round changes no label; with
-    pointer jumping the number of rounds grows with the logarithm of the graph's diameter,
-    not with its size.
+    ``edges`` holds (item, group) memberships. Stops when a round changes no label. An item also
+    passes its new label to the item that its old label names, and takes over the label of the
+    one that the new label names, so labels cross long chains in few rounds.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select(item, group).where(F.col(item).isNotNull() & F.col(group).isNotNull()) \
         .distinct().checkpoint(eager=True)
     labels = links.select(item).distinct().withColumn("label", F.col(item)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         group_label = links.join(labels, item).groupBy(group).agg(F.min("label").alias("label"))
         proposed = (links.join(group_label, group).groupBy(item).agg(F.min("label").alias("label")))
         merged = (labels.join(proposed.withColumnRenamed("label", "proposed"), item, "left")
                   .select(item, "label", F.least("label", F.coalesce("proposed", "label")).alias("new")))
+        hooked = merged.where("new < label").groupBy(F.col("label").alias(item)).agg(F.min("new").alias("hook"))
+        merged = merged.join(hooked, item, "left").select(item, "label", F.least("new", F.coalesce("hook", "new")).alias("new"))
         # Pointer jumping: a label names an item of the same component, so taking that item's
         # label too is safe and halves the remaining distance on long chains.
         jumps = merged.select(F.col(item).alias("new"), F.col("new").alias("jump"))
@@ -40,8 +42,6 @@ def connected_components(edges: DataFrame, item: str, group: str, max_rounds: in
         labels = updated.select(item, "label")
         if updated.where(F.col("moved")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         item, F.col("label").alias("component_id"), "component_size")

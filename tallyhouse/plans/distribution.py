@@ -85,12 +85,12 @@ def approx_final_value_quantiles(values: DataFrame, fractions: tuple[str, ...] =
 
 
 def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame,
-                                       relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per product (HyperLogLog++, partial sketches per partition)."""
+                                       sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct buyers per product (HyperLogLog sketches, exact for small groups)."""
     buyers = orders.select(F.col("id").alias("order_id"), "customer_id")
     return (lines.select("order_id", "product_id").join(buyers, "order_id")
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", relative_error).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_bits)).cast("double")
                  .alias("buyers_estimate")))
 
 

@@ -39,11 +39,11 @@ def login_outcomes_per_customer(login_attempts: DataFrame) -> DataFrame:
                  F.max("attempted_at").alias("last_attempt_at")))
 
 
-def approx_daily_active_logins(login_attempts: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct accounts with a successful login per day (HyperLogLog++ sketches)."""
+def approx_daily_active_logins(login_attempts: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct accounts with a successful login per day (HyperLogLog sketches)."""
     return (login_attempts.where(_outcome() & F.col("customer_id").isNotNull())
             .groupBy(F.to_date("attempted_at").alias("day"))
-            .agg(F.approx_count_distinct("customer_id", relative_error).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_bits)).cast("double")
                  .alias("active_accounts")))
 
 

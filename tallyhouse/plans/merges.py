@@ -54,13 +54,9 @@ def apply_order_batch(table: VersionedTable, key: str, orders: DataFrame, order_
 
 
 def pending(table: VersionedTable, keys: Iterable[str]) -> list[str]:
-    """The batch keys after the last one the table's log shows, in order: where to resume."""
-    keys = list(keys)
-    done = table.applied()
-    if not done:
-        return keys
-    last = done[-1]
-    return keys[keys.index(last) + 1:] if last in keys else keys
+    """The batch keys that the table's log does not show, in order."""
+    done = set(table.applied())
+    return [key for key in keys if key not in done]
 
 
 def customer_table(spark, root: str) -> VersionedTable:

@@ -38,8 +38,8 @@ WRITE_OPTIONS = {**_DIALECT, "nullValue": "", "emptyValue": '""'}
 
 
 def header_columns(line: str) -> list[str]:
-    """Column names of a CSV header line."""
-    return next(csv.reader(io.StringIO(line)))
+    """Column names of a CSV header line, which may start with a byte-order mark."""
+    return next(csv.reader(io.StringIO(line.removeprefix("\ufeff"))))
 
 
 def read_csv_shards(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:

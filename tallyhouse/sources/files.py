@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,15 +16,14 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
 
 
-def read_first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
+def read_first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file, read through the file system without loading the rest."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"), 65536)
-        line = reader.readLine()
-        return (line or "")[:limit]
+        return reader.readLine() or ""
     finally:
         stream.close()
 
@@ -34,13 +35,21 @@ def _path(spark: SparkSession, path: str):
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (a commit record, say); fails if it already exists."""
+    """Create a small text file (a commit record, say); fails if it already exists.
+
+    The file appears whole or not at all: it is written under another name and then renamed.
+    """
     hpath, fs = _path(spark, path)
-    out = fs.create(hpath, False)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    partial, _ = _path(spark, f"{path}.{uuid.uuid4().hex}.partial")
+    out = fs.create(partial, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(partial, hpath):
+        raise OSError(f"could not create {path}")
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:

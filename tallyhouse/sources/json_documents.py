@@ -23,13 +23,19 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType,
     """Rows of every JSON document under ``path`` (file, folder or glob), typed by ``schema``.
 
     ``name_pattern`` (a glob on file names) skips other files in the folder. A document must
-    fit in one task; parallelism comes from the number of files. Nothing is de-duplicated.
+    fit in one task; parallelism comes from the number of files. Nothing is de-duplicated. A
+    document that cannot be parsed, or has neither layout, is an error that names its file.
     """
     reader = spark.read.option("wholetext", "true")
     if name_pattern:
         reader = reader.option("pathGlobFilter", name_pattern)
-    docs = reader.text(path).select(F.col("_metadata.file_path").alias("file"),
-                                    F.trim("value").alias("doc"))
+    text = F.trim("value")
+    unreadable = F.raise_error(F.concat(F.lit("not a JSON document in either layout: "), F.col("_metadata.file_path")))
+    cells, records = F.from_json(text, _CELLS), F.from_json(text, _RECORDS)
+    docs = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file"), text.alias("doc"),
+        F.when((text.startswith("{") & cells.isNotNull()) | (text.startswith("[") & records.isNotNull()), True)
+        .otherwise(unreadable.cast("boolean")).alias("readable")).where("readable")
     by_column = docs.where(F.col("doc").startswith("{"))
     cells = (by_column.select("file", F.explode(F.from_json("doc", _CELLS)).alias("column", "values"))
              .select("file", "column", F.explode("values").alias("label", "value")))

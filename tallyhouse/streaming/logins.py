@@ -29,7 +29,8 @@ def as_instant(wall_clock: str) -> F.Column:
     Watermarks need instants; converting by microsecond arithmetic keeps window boundaries
     on whole clock units and never shifts with daylight saving.
     """
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {wall_clock})"))
+    seconds = f"cast(cast({wall_clock} - TIMESTAMP_NTZ'1970-01-01 00:00:00' as interval second) as decimal(20, 6))"
+    return F.timestamp_micros(F.expr(f"cast({seconds} * 1000000 as bigint)"))
 
 
 def as_wall_clock(instant: F.Column) -> F.Column:
@@ -190,7 +191,7 @@ def late_attempts_quarantine(feed: DataFrame, main: str, quarantine: str, checkp
         rows.where(~is_late()).write.mode("overwrite").parquet(f"{main}/batch_id={batch_id}")
         (rows.where(is_late())
          .select("id", "customer_id", "attempted_at", "received_at",
-                 F.expr("timestampdiff(SECOND, attempted_at, received_at)").cast("bigint").alias("delay_seconds"))
+                 F.expr("cast(cast(received_at - attempted_at as interval second) as bigint)").alias("delay_seconds"))
          .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
 
     runner.run_to_end(feed.writeStream.foreachBatch(split), checkpoint)
