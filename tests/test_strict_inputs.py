@@ -25,7 +25,7 @@ def test_unreadable_json_names_its_file(spark, tmp_path, damaged):
 
 
 def test_byte_order_mark_is_not_part_of_the_first_column(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("﻿id\n5\n", encoding="utf-8")
+    (tmp_path / "a.csv").write_text("\ufeffid\n5\n", encoding="utf-8")
     got = read_csv_shards(spark, str(tmp_path / "*.csv"), NUMBERS)
     assert got.columns == ["id"] and [r.id for r in got.collect()] == [5]
 
