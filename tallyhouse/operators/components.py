@@ -8,24 +8,29 @@ member, not one per pair. Labels are checkpointed every round to keep the lineag
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, item: str, group: str) -> DataFrame:
+def connected_components(edges: DataFrame, item: str, group: str, max_rounds: int | None = None) -> DataFrame:
     """``(item, component_id, component_size)``; a component is named by its smallest item.
 
     ``edges`` holds (item, group) memberships. Stops when a round changes no label. An item also
     passes its new label to the item that its old label names, and takes over the label of the
-    one that the new label names, so labels cross long chains in few rounds.
+    one that the new label names, so labels cross long chains in few rounds. There is no limit
+    unless ``max_rounds`` sets one; passing it is an error.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select(item, group).where(F.col(item).isNotNull() & F.col(group).isNotNull()) \
         .distinct().checkpoint(eager=True)
     labels = links.select(item).distinct().withColumn("label", F.col(item)).checkpoint(eager=True)
-    while True:
+    for done in itertools.count():
+        if done == max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
         group_label = links.join(labels, item).groupBy(group).agg(F.min("label").alias("label"))
         proposed = (links.join(group_label, group).groupBy(item).agg(F.min("label").alias("label")))
         merged = (labels.join(proposed.withColumnRenamed("label", "proposed"), item, "left")
