@@ -68,8 +68,3 @@ def to_money(units: Column) -> Column:
     decimal would convert to, at the cost of a floating-point division.
     """
     return units.cast(T.DoubleType()) / F.lit(float(UNITS_PER_CURRENCY))
-
-
-def from_money(value: Column) -> Column:
-    """Money units of a published value (exact for values with at most four decimals)."""
-    return F.round(value * F.lit(UNITS_PER_CURRENCY)).cast(T.LongType())

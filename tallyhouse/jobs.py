@@ -65,7 +65,7 @@ def finished_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def _best_customers(spark: SparkSession, source_dir: str, order: tuple[str, ...]) -> DataFrame:
     shop = ShopTables(spark, source_dir)
     counts = marts.customer_login_count(marts.successful_logins(shop.login_attempts), shop.customers)
-    return marts.best_customers(counts, shop.customers, _values(shop), shop.orders, order)
+    return marts.best_customers(counts, shop.customers, _lines(shop), order)
 
 
 def best_customers_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,13 +138,13 @@ def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money of valued finished orders per month of placement."""
     shop = ShopTables(spark, source_dir)
-    return reports.monthly_revenue(_values(shop), shop.orders)
+    return reports.monthly_revenue(_values(shop))
 
 
 def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily net value with a running total."""
     shop = ShopTables(spark, source_dir)
-    return reports.daily_revenue_running_total(_values(shop), shop.orders)
+    return reports.daily_revenue_running_total(_values(shop))
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def dormant_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def buyers_without_logins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers of valued orders who never logged in successfully."""
     shop = ShopTables(spark, source_dir)
-    return customers.buyers_without_logins(_values(shop), shop.orders, shop.login_attempts)
+    return customers.buyers_without_logins(_values(shop), shop.login_attempts)
 
 
 def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def approx_final_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 def approx_distinct_buyers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buyers per product."""
     shop = ShopTables(spark, source_dir)
-    return distribution.approx_distinct_buyers_per_product(_lines(shop), shop.orders)
+    return distribution.approx_distinct_buyers_per_product(_lines(shop))
 
 
 def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,13 +314,13 @@ def login_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next week's units per product from recent weekly sales."""
     shop = ShopTables(spark, source_dir)
-    return models.weekly_product_demand_forecast(_lines(shop), shop.orders)
+    return models.weekly_product_demand_forecast(_lines(shop))
 
 
 def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product: buyers who bought it again and the days between their purchases."""
     shop = ShopTables(spark, source_dir)
-    return customers.repeat_purchase_interval(_lines(shop), shop.orders)
+    return customers.repeat_purchase_interval(_lines(shop))
 
 
 def coupon_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,14 +1,8 @@
-"""Counting how many groups each pair of items shares, without expanding groups into pairs.
+"""Counting how many groups each pair of items shares.
 
-Every group (say a basket) is a sorted array of distinct items. Each item is the *anchor* of
-the pairs it forms with the items after it. Anchors are hashed into partitions, and a group is
-sent once to each partition holding one of its anchors (at most ``partitions`` copies of the
-group, never one row per pair); groups are also salted by their key, so an anchor found in a
-large share of the groups is spread over many tasks. Inside a task, pairs are counted in
-memory with numpy, a bounded number at a time (a group too large for the budget has its
-anchors sliced), and Spark's partial aggregation combines the counts before the shuffle that
-sums them per pair. Items in fewer than ``min_groups`` groups cannot form a qualifying pair
-and are dropped first.
+Pairs are formed where a group (say a basket) already is, and are counted there before anything
+moves: only one partial count per pair and task is shuffled. Memory follows the size of one
+group, never the number of its pairs.
 """
 
 from __future__ import annotations
@@ -16,74 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIR_BUDGET = 2_000_000  # pairs counted in memory at a time by one task
 
-
-def shared_group_counts(memberships: DataFrame, item: str, group: str, min_groups: int,
-                        partitions: int, salts: int | None = None) -> DataFrame:
+def shared_group_counts(memberships: DataFrame, item: str, group: str, min_groups: int) -> DataFrame:
     """``(item_a, item_b, groups)`` for item pairs (a < b) sharing at least ``min_groups`` groups."""
-    salts = salts or partitions
-    cells = memberships.select(item, group).where(F.col(item).isNotNull()).distinct()
-    frequent = (cells.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= min_groups).select(item))
-    sets = (cells.join(frequent, item, "left_semi")
-            .groupBy(group).agg(F.array_sort(F.collect_list(item)).alias("items"))
+    sets = (memberships.where(F.col(item).isNotNull())
+            .groupBy(group).agg(F.array_sort(F.collect_set(item)).alias("items"))
             .where(F.size("items") >= 2))
-    parts = F.lit(partitions)
-    anchors = F.slice("items", 1, F.size("items") - 1)
-    routed = (sets.select("items", F.pmod(F.xxhash64(group), F.lit(salts)).alias("salt"),
-                          F.explode(F.array_distinct(F.transform(anchors, lambda a: F.pmod(F.xxhash64(a), parts))))
-                          .alias("part"))
-              .select("part", "salt", "items",
-                      F.transform("items", lambda a, i: (i < F.size("items") - 1)
-                                  & (F.pmod(F.xxhash64(a), parts) == F.col("part"))).alias("anchor"))
-              .repartition(partitions, "part", "salt")
-              .select("items", "anchor"))
-    budget = PAIR_BUDGET
-
-    def count_pairs(batches):
-        import numpy as np
-        import pandas as pd
-
-        def counted(firsts, seconds):
-            order = np.lexsort((seconds, firsts))
-            firsts, seconds = firsts[order], seconds[order]
-            change = np.flatnonzero((np.diff(firsts) != 0) | (np.diff(seconds) != 0)) + 1
-            starts = np.concatenate(([0], change))
-            counts = np.diff(np.concatenate((starts, [len(firsts)])))
-            return pd.DataFrame({"item_a": firsts[starts], "item_b": seconds[starts],
-                                 "groups": counts.astype(np.int64)})
-
-        def expand(items, where, ends):
-            partners = ends - where - 1
-            firsts = np.repeat(items[where], partners)
-            offsets = np.arange(int(partners.sum())) - np.repeat(np.cumsum(partners) - partners, partners)
-            return firsts, items[np.repeat(where + 1, partners) + offsets]
-
-        for batch in batches:
-            sizes = batch["items"].map(len).to_numpy(dtype=np.int64)
-            if sizes.sum() == 0:
-                continue
-            items = np.concatenate(batch["items"].to_numpy()).astype(np.int64)
-            anchor = np.concatenate(batch["anchor"].to_numpy()).astype(bool)
-            ends = np.repeat(np.cumsum(sizes), sizes)
-            where = np.flatnonzero(anchor)
-            if int((ends[where] - where - 1).sum()) <= budget:
-                yield counted(*expand(items, where, ends[where]))
-                continue
-            # Too many pairs for one pass: count slices of anchors that fit the budget.
-            partners = ends[where] - where - 1
-            start = 0
-            while start < len(where):
-                stop = start + 1
-                total = int(partners[start])
-                while stop < len(where) and total + int(partners[stop]) <= budget:
-                    total += int(partners[stop])
-                    stop += 1
-                chunk = where[start:stop]
-                yield counted(*expand(items, chunk, ends[chunk]))
-                start = stop
-
-    partial = routed.mapInPandas(count_pairs, "item_a long, item_b long, groups long")
-    return (partial.groupBy("item_a", "item_b").agg(F.sum("groups").alias("groups"))
+    firsts = sets.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = firsts.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    return (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("groups"))
             .where(F.col("groups") >= min_groups))

@@ -11,15 +11,8 @@ from tallyhouse.plans.orders import ORDER_VALUES_CTE
 
 
 def product_pair_copurchase(lines: DataFrame, min_orders: int = 5) -> DataFrame:
-    """Pairs of distinct products found together in at least ``min_orders`` baskets.
-
-    Counted per anchor-product partition (see ``operators.pairs``): a basket travels once per
-    partition of its products, never as one row per pair, and only pairs are counted, so the
-    work does not grow with longer frequent itemsets.
-    """
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = shared_group_counts(lines.select("product_id", "order_id"), "product_id", "order_id",
-                                min_orders, partitions)
+    """Pairs of distinct products found together in at least ``min_orders`` baskets."""
+    pairs = shared_group_counts(lines.select("product_id", "order_id"), "product_id", "order_id", min_orders)
     return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
                         F.col("groups").alias("orders"))
 

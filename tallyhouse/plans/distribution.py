@@ -6,72 +6,58 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import pricing
-from tallyhouse.operators.ranking import global_row_number
 from tallyhouse.plans.orders import ORDER_VALUES_CTE
 from tallyhouse.session import checkpoint_root
 
 FRACTIONS = ("0.5", "0.9", "0.99")
-SMALL_BAND = 1_000_000  # rows a single task may number directly
 
 
 def final_value_percentiles(values: DataFrame, fractions: tuple[str, ...] = FRACTIONS,
                             accuracy: int = 10_000) -> DataFrame:
     """Exact percentiles: the sorted net value at 1-based position ceil(fraction x N).
 
-    One aggregation counts the values and sketches them; the sketch brackets each wanted
-    position from both sides with three times its rank error to spare. A second pass counts
-    the values below and inside each bracket, and only the bracketed values (about 6N /
-    ``accuracy``) are numbered, per bracket, to pick the wanted position. No pass shuffles or
-    sorts all values. A bracket that misses its position is replaced by the whole set, ranked
-    by the distributed global numbering, so the result is exact either way.
+    Each round sketches the values that may still hold a wanted position, then counts how many
+    values lie below and at the guesses. That either confirms a guess or narrows the range to a
+    few ten-thousandths of its rows, so two or three rounds of plain aggregates settle every
+    position. Nothing is sorted or numbered, and only single figures reach the driver.
     """
     spark = values.sparkSession
     checkpoint_root(spark)
-    units = values.select(F.col("final_units").alias("v")).checkpoint(eager=True)
-    margin = 3.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, float(f) + d)) for f in fractions for d in (-margin, margin)})
-    summary = units.agg(F.count(F.lit(1)).alias("n"),
-                        F.percentile_approx("v", probes, accuracy).alias("q")).first()
-    n = summary["n"]
-    if n == 0:
-        return spark.createDataFrame([], "fraction double, value double")
-    at = dict(zip(probes, summary["q"]))
+    units = values.select(F.col("final_units").alias("v")).checkpoint()
+    v, margin = F.col("v"), 3.0 / accuracy
+    n, least, most = units.agg(F.count("v"), F.min("v"), F.max("v")).first()
     wanted = {f: max(1, math.ceil(Decimal(f) * n)) for f in fractions}
-    brackets = [(at[min(1.0, max(0.0, float(f) - margin))], at[min(1.0, max(0.0, float(f) + margin))])
-                for f in fractions]
-    counts = units.agg(*[F.count_if(F.col("v") < lo).alias(f"b{i}") for i, (lo, _) in enumerate(brackets)],
-                       *[F.count_if(F.col("v").between(lo, hi)).alias(f"w{i}")
-                         for i, (lo, hi) in enumerate(brackets)]).first()
-    small, large = [], []
-    for i, f in enumerate(fractions):
-        lo, hi = brackets[i]
-        below, inside, k = counts[f"b{i}"], counts[f"w{i}"], wanted[f]
-        if below < k <= below + inside and inside <= SMALL_BAND:
-            small.append((i, float(f), lo, hi, k - below))
-        else:
-            large.append((float(f), k))
-    picks = []
-    if small:
-        # Every band's size is counted and bounded, so each is numbered within one task.
-        membership = F.array(*[F.when(F.col("v").between(lo, hi), F.lit(i)) for i, _, lo, hi, _ in small])
-        tagged = units.select("v", F.explode(F.filter(membership, lambda b: b.isNotNull())).alias("band"))
-        numbered = tagged.withColumn("pos", F.row_number().over(Window.partitionBy("band").orderBy("v")))
-        wanted_rows = spark.createDataFrame([(i, f, pos) for i, f, _, _, pos in small],
-                                            "band int, fraction double, pos long")
-        picks.append(numbered.join(F.broadcast(wanted_rows), ["band", "pos"])
-                     .select("fraction", pricing.to_money(F.col("v")).alias("value")))
-    for f, k in large:
-        ranked = global_row_number(units, [F.col("v").asc()], "pos")
-        picks.append(ranked.where(F.col("pos") == k)
-                     .select(F.lit(f).alias("fraction"), pricing.to_money(F.col("v")).alias("value")))
-    out = picks[0]
-    for part in picks[1:]:
-        out = out.unionByName(part)
-    return out
+    ranges = {f: (least, most, 0, n) for f in fractions if n}  # lowest, highest, rows below, rows inside
+    found = []
+    while ranges:
+        near = {f: (wanted[f] - below) / inside for f, (_, _, below, inside) in ranges.items()}
+        guesses = units.agg(*[
+            F.percentile_approx(F.when(v.between(low, high), v),
+                                [max(0.0, near[f] - margin), near[f], min(1.0, near[f] + margin)], accuracy)
+            for f, (low, high, _, _) in ranges.items()]).first()
+        guesses = {f: sorted(set(own)) for f, own in zip(ranges, guesses, strict=True)}
+        counts = iter(units.agg(*[F.count_if(c) for own in guesses.values() for g in own for c in (v < g, v <= g)]).first())
+        for f, own in guesses.items():
+            low, high, below, inside = ranges[f]
+            above = below + inside  # rows up to the highest value
+            for g, under, upto in [(g, next(counts), next(counts)) for g in own]:
+                if under < wanted[f] <= upto:
+                    found.append((float(f), g))
+                    del ranges[f]
+                    break
+                if wanted[f] <= under:
+                    high, above = g - 1, under
+                    break
+                low, below = g + 1, upto
+            if f in ranges:
+                ranges[f] = (low, high, below, above - below)
+    units_type = units.schema["v"].dataType.simpleString()
+    return spark.createDataFrame(found, f"fraction double, units {units_type}").select(
+        "fraction", pricing.to_money(F.col("units")).alias("value"))
 
 
 def approx_final_value_quantiles(values: DataFrame, fractions: tuple[str, ...] = FRACTIONS,
@@ -84,12 +70,9 @@ def approx_final_value_quantiles(values: DataFrame, fractions: tuple[str, ...] =
         F.element_at(probes, F.col("i") + 1).alias("fraction"), "value")
 
 
-def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame,
-                                       sketch_bits: int = 14) -> DataFrame:
+def approx_distinct_buyers_per_product(lines: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct buyers per product (HyperLogLog sketches, exact for small groups)."""
-    buyers = orders.select(F.col("id").alias("order_id"), "customer_id")
-    return (lines.select("order_id", "product_id").join(buyers, "order_id")
-            .groupBy("product_id")
+    return (lines.groupBy("product_id")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_bits)).cast("double")
                  .alias("buyers_estimate")))
 

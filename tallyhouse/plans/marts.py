@@ -40,16 +40,9 @@ def customer_login_count(successful: DataFrame, customers: DataFrame) -> DataFra
         "customer_id", "login_count", "first_name", "last_name", "gender", "address", "zip_code")
 
 
-def customer_spend(values: DataFrame, orders: DataFrame) -> DataFrame:
-    """Exact net spend per buyer, in money units, over their valued finished orders.
-
-    ``values`` is either the order values in money units or the published table, whose
-    doubles of four-decimal amounts convert back exactly.
-    """
-    units = F.col("final_units") if "final_units" in values.columns else pricing.from_money(F.col("final_value"))
-    buyers = orders.select(F.col("id").alias("order_id"), "customer_id")
-    return (values.select("order_id", units.alias("units")).join(buyers, "order_id")
-            .groupBy("customer_id").agg(pricing.money_sum("units").alias("spend")))
+def customer_spend(lines: DataFrame) -> DataFrame:
+    """Exact net spend per buyer, in money units, over the priced lines of finished orders."""
+    return lines.groupBy("customer_id").agg(pricing.money_sum("net_units").alias("spend"))
 
 
 def _sort_columns(keys: tuple[str, ...]) -> list[Column]:
@@ -63,8 +56,8 @@ def _sort_columns(keys: tuple[str, ...]) -> list[Column]:
     return columns
 
 
-def best_customers(login_counts: DataFrame, customers: DataFrame, values: DataFrame,
-                   orders: DataFrame, order: tuple[str, ...] = SPEND_ORDER) -> DataFrame:
+def best_customers(login_counts: DataFrame, customers: DataFrame, lines: DataFrame,
+                   order: tuple[str, ...] = SPEND_ORDER) -> DataFrame:
     """Customers who logged in, ranked 1..N without gaps by ``order``.
 
     Each login-count row is paired with every customers row of its id (k rows give k x k);
@@ -73,7 +66,7 @@ def best_customers(login_counts: DataFrame, customers: DataFrame, values: DataFr
     """
     names = customers.select(F.col("id").alias("customer_id"), "first_name", "last_name")
     rows = (login_counts.select("customer_id", "login_count").join(names, "customer_id")
-            .join(customer_spend(values, orders), "customer_id", "left")
+            .join(customer_spend(lines), "customer_id", "left")
             .select("customer_id", "first_name", "last_name", "login_count",
                     F.coalesce(F.col("spend"), F.lit(0).cast("bigint")).alias("total_purchase")))
     ranked = global_row_number(rows, _sort_columns(order), "rank")

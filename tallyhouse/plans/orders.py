@@ -28,15 +28,17 @@ def priced_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame,
                  ) -> DataFrame:
     """Every line of a finished order with a known product, priced in exact decimals.
 
-    Columns: order_id, product_id, product_name, category_id, supplier_id, label, amount,
-    price (as stored), coupon_id, discount_percent, and the money columns total_units,
-    discount_units and net_units. Repeated lines stay repeated.
-
-    The product join comes first, so the later semi-join on ``order_id`` leaves the lines
-    clustered by order and an aggregate per order needs no further shuffle. Coupons are a
-    small master table; Spark broadcasts it when its size estimate allows.
+    Columns: order_id, customer_id and created_at of the order, product_id, product_name,
+    category_id, supplier_id, label, amount, price (as stored), coupon_id, discount_percent,
+    and the money columns total_units, discount_units and net_units. Repeated lines stay
+    repeated. Order ids are unique.
+
+    The join to orders comes last. It leaves the lines clustered by order, so an aggregate per
+    order needs no further shuffle, and it brings the buyer and the time along, so reports need
+    not join the orders again. Coupons are a small master table; Spark broadcasts it when its
+    size estimate allows.
     """
-    finished_ids = finished_orders(orders).select(F.col("id").alias("order_id"))
+    placed = finished_orders(orders).select(F.col("id").alias("order_id"), "customer_id", "created_at")
     catalogue = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                                 "price", pricing.price_cents(F.col("price")).alias("cents"),
                                 "category_id", "supplier_id")
@@ -44,12 +46,12 @@ def priced_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame,
     lines = (order_items.select("order_id", "product_id", "amount", "coupon_id")
              .join(catalogue, "product_id")
              .join(percents, "coupon_id", "left")
-             .join(finished_ids, "order_id", "left_semi"))
+             .join(placed, "order_id"))
     total = pricing.line_total(F.col("amount"), F.col("cents"))
     discount = pricing.line_discount(F.col("amount"), F.col("cents"), F.col("coupon_id"),
                                      F.col("discount_percent"), bounds)
     return lines.select(
-        "order_id", "product_id", "product_name", "category_id", "supplier_id",
+        "order_id", "customer_id", "created_at", "product_id", "product_name", "category_id", "supplier_id",
         pricing.line_label(F.col("product_name"), F.col("amount")).alias("label"),
         "amount", "price", "coupon_id", "discount_percent",
         total.alias("total_units"), discount.alias("discount_units"),
@@ -70,11 +72,13 @@ def order_values(lines: DataFrame) -> DataFrame:
 
     ``products_ordered`` lists ``name(amount)`` labels ordered by product id then label;
     totals sum the non-NULL line values (0 when none). ``final_units`` sums line nets and is
-    therefore not gross minus discount when a line's discount is NULL.
+    therefore not gross minus discount when a line's discount is NULL. ``customer_id`` and
+    ``created_at`` are those of the order.
     """
     zero = F.lit(0).cast("bigint")
     items = F.array_sort(F.collect_list(F.struct("product_id", "label")))
     return lines.groupBy("order_id").agg(
+        F.any_value("customer_id").alias("customer_id"), F.any_value("created_at").alias("created_at"),
         F.array_join(F.transform(items, lambda item: item["label"]), ", ").alias("products_ordered"),
         F.coalesce(pricing.money_sum("total_units"), zero).alias("total_units"),
         F.coalesce(pricing.money_sum("discount_units"), zero).alias("discount_units"),

@@ -109,24 +109,17 @@ def customer_order_summary(orders: DataFrame, values: DataFrame) -> DataFrame:
         F.when(F.col("valued_orders") > 0, spend / F.col("valued_orders")).alias("average_order_value"))
 
 
-def _valued_with_time(values: DataFrame, orders: DataFrame) -> DataFrame:
-    placed = orders.select(F.col("id").alias("order_id"), "created_at")
-    return values.join(placed, "order_id")
-
-
-def monthly_revenue(values: DataFrame, orders: DataFrame) -> DataFrame:
+def monthly_revenue(values: DataFrame) -> DataFrame:
     """Orders and money of valued finished orders per 'YYYY-MM' month of placement."""
-    return (_valued_with_time(values, orders)
-            .groupBy(F.date_format("created_at", "yyyy-MM").alias("month")).agg(
+    return (values.groupBy(F.date_format("created_at", "yyyy-MM").alias("month")).agg(
                 F.count(F.lit(1)).alias("orders"),
                 *[pricing.to_money(pricing.money_sum(f"{c}_units")).alias(name) for c, name in
                   (("total", "total_value"), ("discount", "discount"), ("final", "final_value"))]))
 
 
-def daily_revenue_running_total(values: DataFrame, orders: DataFrame) -> DataFrame:
+def daily_revenue_running_total(values: DataFrame) -> DataFrame:
     """Daily net value with a running total; the window sees one row per calendar day."""
-    days = (_valued_with_time(values, orders)
-            .groupBy(F.to_date("created_at").alias("day"))
+    days = (values.groupBy(F.to_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("orders"), pricing.money_sum("final_units").alias("net")))
     running = F.sum("net").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
     return days.select("day", "orders", pricing.to_money(F.col("net")).alias("final_value"),

@@ -28,8 +28,8 @@ STAGING = ("_priced_lines",)
 def derived_steps(w: Warehouse) -> list[tuple[str, Callable[[], DataFrame]]]:
     """The derived tables in an order where every input is stored before it is read.
 
-    The priced order lines feed both the order values and the best sellers; they are stored
-    once, so the largest join of the refresh runs once.
+    The priced order lines feed the order values, the best customers and the best sellers; they
+    are stored once, so the largest join of the refresh runs once.
     """
     return [
         ("finished_orders", lambda: orders.finished_orders(w.table("orders"))),
@@ -41,8 +41,7 @@ def derived_steps(w: Warehouse) -> list[tuple[str, Callable[[], DataFrame]]]:
         ("finished_order_value", lambda: orders.finished_order_value(
             orders.order_values(w.table("_priced_lines")))),
         ("best_customers", lambda: marts.best_customers(
-            w.table("customer_login_count"), w.table("customers"), w.table("finished_order_value"),
-            w.table("orders"))),
+            w.table("customer_login_count"), w.table("customers"), w.table("_priced_lines"))),
         ("best_sellers", lambda: marts.best_sellers(w.table("_priced_lines"))),
         ("best_suppliers", lambda: marts.best_suppliers(
             w.table("suppliers"), w.table("products"), w.table("product_categories"),

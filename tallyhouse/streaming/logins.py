@@ -117,6 +117,8 @@ def login_sessions(feed: DataFrame, output: str, checkpoint: str, gap: str = "30
     """Per-account sessions of on-time attempts separated by more than ``gap`` of idle time.
 
     A session ends ``gap`` after its last attempt and is written once the watermark passes.
+    Each task merges the attempts that it holds before they are shuffled by account, so an
+    attacked account sends a few rows per task and not its whole share of the feed.
     """
     sessions = (_on_time_attempts(feed, with_account=True)
                 .groupBy("customer_id", F.session_window("event_time", gap))
@@ -124,8 +126,14 @@ def login_sessions(feed: DataFrame, output: str, checkpoint: str, gap: str = "30
                 .select("customer_id", as_wall_clock(F.col("session_window.start")).alias("session_start"),
                         as_wall_clock(F.col("session_window.end")).alias("session_end"),
                         "attempts", "successes"))
-    runner.run_to_end(sessions.writeStream.outputMode("append").format("parquet").option("path", output),
-                      checkpoint)
+    conf, setting = feed.sparkSession.conf, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        runner.run_to_end(sessions.writeStream.outputMode("append").format("parquet").option("path", output),
+                          checkpoint)
+    finally:
+        conf.set(setting, before)
     return runner.append_output(feed.sparkSession, output, SESSIONS)
 
 

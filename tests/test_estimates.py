@@ -33,7 +33,7 @@ def test_approx_buyers_and_heavy_hitters(spark):
     got = {r["product_id"]: r["buyers_estimate"] for r in jobs.approx_distinct_buyers_per_product(spark, source).collect()}
     shop = ShopTables(spark, source)
     lines = orders.priced_lines(shop.orders, shop.order_items, shop.products, shop.coupons)
-    exact = (lines.join(shop.orders.select(F.col("id").alias("order_id"), "customer_id"), "order_id")
+    exact = (lines.select("order_id", "product_id").join(shop.orders.select(F.col("id").alias("order_id"), "customer_id"), "order_id")
              .groupBy("product_id").agg(F.count_distinct("customer_id").alias("n")).collect())
     assert {r["product_id"] for r in exact} == set(got)
     assert all(abs(got[r["product_id"]] - r["n"]) <= 0.05 * r["n"] for r in exact)
@@ -67,14 +67,28 @@ def test_history_features_match_brute_force(spark):
     assert got == {1: (0.0, 0.0), 2: (1.0, 1.0), 3: (2.0, 0.5), 4: (0.0, 0.0), 5: (0.0, 0.0)}
 
 
+def _sales(spark, rows):
+    return spark.createDataFrame(rows, "product_id long, amount long, created_at string").withColumn(
+        "created_at", F.to_timestamp_ntz("created_at"))
+
+
 def test_forecast_weights_recent_weeks(spark):
-    lines = spark.createDataFrame([(1, 7, 4), (2, 7, 8), (3, 7, 2)], "order_id long, product_id long, amount long")
-    placed = spark.createDataFrame([(1, "2026-03-02 10:00:00"), (2, "2026-03-16 10:00:00"), (3, "2026-03-23 10:00:00")],
-                                   "id long, created_at string").withColumn("created_at", F.to_timestamp_ntz("created_at"))
-    row = models.weekly_product_demand_forecast(lines, placed).first()
+    lines = _sales(spark, [(7, 4, "2026-03-02 10:00:00"), (7, 8, "2026-03-16 10:00:00"), (7, 2, "2026-03-23 10:00:00")])
+    row = models.weekly_product_demand_forecast(lines, as_of="2026-03-23").first()
     # Weeks of 23, 16, (9 empty) and 2 March weigh 4, 3, 2, 1 of 10.
     assert math.isclose(row["forecast_units"], (2 * 4 + 8 * 3 + 0 * 2 + 4 * 1) / 10)
     assert str(row["forecast_week"]) == "2026-03-30"
+    assert (row["last_week_units"], row["weeks_with_sales"]) == (2, 3)
+
+
+def test_forecast_leaves_out_a_running_week_and_covers_every_sold_product(spark):
+    lines = _sales(spark, [(7, 10, "2026-03-22 10:00:00"), (7, 1, "2026-03-24 10:00:00"), (8, 5, "2025-01-01 10:00:00")])
+    got = {r["product_id"]: (r["forecast_units"], str(r["forecast_week"]))
+           for r in models.weekly_product_demand_forecast(lines).collect()}
+    assert got == {7: (4.0, "2026-03-30"), 8: (0.0, "2026-03-30")}
+    # A week that ends with its Sunday's orders is complete.
+    whole = models.weekly_product_demand_forecast(lines.where("created_at < '2026-03-23'")).where("product_id = 7").first()
+    assert (whole["forecast_units"], str(whole["forecast_week"])) == (4.0, "2026-03-23")
 
 
 def test_segments_cover_every_buyer_once(spark):

@@ -15,7 +15,8 @@ def _tables(spark):
         (1, True), (1, True), (2, True), (2, True), (3, True), (3, None), (4, False), (99, True), (None, True),
     ], "customer_id long, login_successful boolean")
     shop_orders = spark.createDataFrame([(10, 1, "FINISHED"), (11, 2, "FINISHED"), (14, 4, "FINISHED")],
-                                        "id long, customer_id long, status string")
+                                        "id long, customer_id long, status string").selectExpr(
+        "*", "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS created_at")
     items = spark.createDataFrame([(10, 100, 2, None), (11, 101, 3, None), (14, 100, 1, None)],
                                   "order_id long, product_id long, amount long, coupon_id long")
     products = spark.createDataFrame([
@@ -34,14 +35,14 @@ def test_login_counts_and_ranking(spark):
     counts = marts.customer_login_count(marts.successful_logins(logins), customers)
     assert sorted(((r["customer_id"], r["login_count"], r["last_name"]) for r in counts.collect()), key=repr) == sorted(
         [(1, 2, "Lee"), (2, 2, None), (2, 2, "Two"), (3, 1, "Ng")], key=repr)
-    values = orders.order_values(orders.priced_lines(shop_orders, items, products, coupons))
-    ranked = marts.best_customers(counts, customers, values, shop_orders)
+    lines = orders.priced_lines(shop_orders, items, products, coupons)
+    ranked = marts.best_customers(counts, customers, lines)
     got = sorted(((r["rank"], r["customer_id"], r["last_name"], r["total_purchase"]) for r in ranked.collect()),
                  key=lambda row: row[0])
     # Customer 2 has two rows, so 2 x 2 rows; spend 60 beats 20 at equal logins; NULL names sort first.
     assert got == [(1, 2, None, 60.0), (2, 2, None, 60.0), (3, 2, "Two", 60.0), (4, 2, "Two", 60.0),
                    (5, 1, "Lee", 20.0), (6, 3, "Ng", 0.0)]
-    by_logins = marts.best_customers(counts, customers, values, shop_orders, marts.LOGIN_ORDER)
+    by_logins = marts.best_customers(counts, customers, lines, marts.LOGIN_ORDER)
     assert [r["customer_id"] for r in by_logins.orderBy("rank").collect()] == [1, 2, 2, 2, 2, 3]
 
 

@@ -110,7 +110,7 @@ def test_shared_group_counts_match_brute_force(spark):
     df = spark.createDataFrame(memberships, "item long, grp long")
     for min_groups in (1, 3, 5):
         got = {(r["item_a"], r["item_b"]): r["groups"]
-               for r in shared_group_counts(df, "item", "grp", min_groups, partitions=3, salts=2).collect()}
+               for r in shared_group_counts(df, "item", "grp", min_groups).collect()}
         assert got == {k: v for k, v in want.items() if v >= min_groups}
 
 
@@ -123,12 +123,11 @@ def test_components_settle_quickly_on_a_long_chain(spark):
     assert {(r["component_id"], r["component_size"]) for r in got} == {(1, 128)} and len(got) == 128
 
 
-def test_shared_group_counts_slice_large_groups(spark, monkeypatch):
+def test_shared_group_counts_of_overlapping_large_groups(spark):
     from itertools import combinations
 
     from tallyhouse.operators import pairs
 
-    monkeypatch.setattr(pairs, "PAIR_BUDGET", 7)
     groups = {0: list(range(1, 30)), 1: list(range(10, 25)), 2: [3, 4], 3: list(range(5, 15))}
     memberships = [(i, g) for g, members in groups.items() for i in members]
     want = {}
@@ -137,5 +136,5 @@ def test_shared_group_counts_slice_large_groups(spark, monkeypatch):
             want[(a, b)] = want.get((a, b), 0) + 1
     df = spark.createDataFrame(memberships, "item long, grp long")
     got = {(r["item_a"], r["item_b"]): r["groups"]
-           for r in pairs.shared_group_counts(df, "item", "grp", 2, partitions=2).collect()}
+           for r in pairs.shared_group_counts(df, "item", "grp", 2).collect()}
     assert got == {k: v for k, v in want.items() if v >= 2}

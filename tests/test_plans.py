@@ -95,3 +95,17 @@ def test_warehouse_sql_reads_stored_tables(spark):
     got = warehouse.sql("SELECT count(*) AS n FROM finished_orders WHERE customer_id IS NOT NULL",
                         "finished_orders").first()["n"]
     assert got == orders.finished_orders(shop.orders).where("customer_id IS NOT NULL").count()
+
+
+def test_order_values_need_one_shuffle_of_lines_by_order(spark):
+    shop = ShopTables(spark, folder("sf0.001"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(orders.order_values(orders.priced_lines(
+            shop.orders, shop.order_items, shop.products, shop.coupons)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # Lines and orders meet by order id; the aggregate finds them in place.
+    assert plan.count("Arguments: hashpartitioning(order_id#") + plan.count("Arguments: hashpartitioning(id#") <= 4
+    assert plan.count("Arguments: hashpartitioning(order_id#") == 2

@@ -13,7 +13,8 @@ def _shop(spark):
     shop_orders = spark.createDataFrame([
         (10, 1, "FINISHED"), (11, 2, "FINISHED"), (12, 2, "FINISHED"), (13, 3, "finished"),
         (14, 4, "FINISHED"), (15, 1, "FINISHED"), (16, 5, "Finished "), (17, None, None),
-    ], "id long, customer_id long, status string")
+    ], "id long, customer_id long, status string").selectExpr(
+        "*", "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS created_at")
     items = spark.createDataFrame([
         (10, 100, 2, 1), (10, 101, 1, None), (11, 101, 3, 11), (11, 102, 4, 5), (12, 100, 1, 10),
         (12, 999, 7, None), (13, 103, 5, None), (14, 104, 2, 5), (14, 104, 2, 5), (10, 100, None, 2),
