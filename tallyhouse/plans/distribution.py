@@ -34,11 +34,11 @@ def final_value_percentiles(values: DataFrame, fractions: tuple[str, ...] = FRAC
     ranges = {f: (least, most, 0, n) for f in fractions if n}  # lowest, highest, rows below, rows inside
     found = []
     while ranges:
-        near = {f: (wanted[f] - below) / inside for f, (_, _, below, inside) in ranges.items()}
-        guesses = units.agg(*[
-            F.percentile_approx(F.when(v.between(low, high), v),
-                                [max(0.0, near[f] - margin), near[f], min(1.0, near[f] + margin)], accuracy)
-            for f, (low, high, _, _) in ranges.items()]).first()
+        near = [(wanted[f] - below) / inside for f, (_, _, below, inside) in ranges.items()]
+        # Positions that share a range also share its sketch.
+        probes = sorted({min(1.0, max(0.0, at + d)) for at in near for d in (-margin, 0.0, margin)})
+        guesses = units.agg(*[F.percentile_approx(F.when(v.between(low, high), v), probes, accuracy).alias(f)
+                              for f, (low, high, _, _) in ranges.items()]).first()
         guesses = {f: sorted(set(own)) for f, own in zip(ranges, guesses, strict=True)}
         counts = iter(units.agg(*[F.count_if(c) for own in guesses.values() for g in own for c in (v < g, v <= g)]).first())
         for f, own in guesses.items():
@@ -55,8 +55,9 @@ def final_value_percentiles(values: DataFrame, fractions: tuple[str, ...] = FRAC
                 low, below = g + 1, upto
             if f in ranges:
                 ranges[f] = (low, high, below, above - below)
-    units_type = units.schema["v"].dataType.simpleString()
-    return spark.createDataFrame(found, f"fraction double, units {units_type}").select(
+    found_type = f"array<struct<fraction:double,units:{units.schema['v'].dataType.simpleString()}>>"
+    rows = F.array(*[F.struct(F.lit(f), F.lit(g)) for f, g in found]).cast(found_type)
+    return spark.range(1, numPartitions=1).select(F.inline(rows)).select(
         "fraction", pricing.to_money(F.col("units")).alias("value"))
 
 

@@ -141,3 +141,10 @@ def test_exact_percentiles_with_a_coarse_sketch(spark):
         want = {float(f): ordered[math.ceil(Decimal(f) * len(values)) - 1] / 10_000
                 for f in distribution.FRACTIONS}
         assert got == want
+
+
+def test_exact_percentiles_of_nothing_are_no_rows(spark):
+    from tallyhouse.plans import distribution
+
+    empty = spark.createDataFrame([], "final_units long")
+    assert distribution.final_value_percentiles(empty).collect() == []
