@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 MIN_SCORE = 0.7
 _NEAR = 40  # characters before a span that are read as its context
-_OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+_OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"  # of a run of digits; zeros alone are 0
 
 
 def _digits(hit: Column) -> Column:

@@ -34,12 +34,13 @@ TEXTS = [
     None, "", "no data", "a@b.c@d.e x@y.org", "mail a.b%c@host.example.com, or @x.y", "é😀 1.2.3.4 and 1.2.3.4.5 001.002.003.255 1.2.3.256",
     "4111 1111 1111 1111 and 4111111111111112, 4111-1111-1111-1111", "+1 (017) 555-7713 +44 20 7946 0958 +12", "1.2.3.4" * 50,
     "9" * 60_000, "a" * 60_000 + "@x", "x@" + "a." * 20_000, "+1 " + "(" * 3000, "a@b-c.d_e@f.gh", "+1 2 3@4.5 +1234567890@x.y",
+    "10.0.0.1 127.0.0.1, 192.168.0.1", "0.0.0.0 and 000.1.2.3", "0000.00.0.0256 0.0.0.256", "0" * 4000 + ".0.0.1",
 ]
 
 
 def test_common_kinds_match_plain_search(spark):
     rng = random.Random(3)
-    noise = ["".join(rng.choices("ab1234.@+-() é", k=rng.randint(5, 120))) for _ in range(1500)]
+    noise = ["".join(rng.choices("ab01234.@+-() é", k=rng.randint(5, 120))) for _ in range(1500)]
     rows = list(enumerate(TEXTS + noise))
     got = pd.personal_data_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
     assert len(got) == len(rows)
