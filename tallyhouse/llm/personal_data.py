@@ -11,6 +11,8 @@ backtracking over long runs, so their time follows the text's length.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,26 @@ MIN_SCORE = 0.7
 _NEAR = 40  # characters before a span that are read as its context
 _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"  # of a run of digits; zeros alone are 0
 
+# Length of a bank account number by country, without blanks.
+_IBAN_LENGTHS = dict(zip(*[iter("""
+    AD 24 AE 23 AL 28 AO 25 AT 20 AZ 28 BA 20 BE 16 BF 28 BG 22 BH 22 BI 27 BJ 28 BR 29 BY 28 CF 27 CG 27 CH 21 CI 28
+    CM 27 CR 22 CV 25 CY 28 CZ 24 DE 22 DJ 27 DK 18 DO 28 DZ 26 EE 20 EG 29 ES 24 FI 18 FK 18 FO 18 FR 27 GA 27 GB 22
+    GE 22 GI 23 GL 18 GQ 27 GR 27 GT 28 GW 25 HN 28 HR 21 HU 28 IE 22 IL 23 IQ 23 IR 26 IS 26 IT 27 JO 30 KM 27 KW 30
+    KZ 20 LB 28 LC 32 LI 21 LT 20 LU 20 LV 21 LY 25 MA 28 MC 27 MD 24 ME 22 MG 27 MK 19 ML 28 MN 20 MR 27 MT 31 MU 30
+    MZ 25 NE 28 NI 28 NL 18 NO 15 OM 23 PK 24 PL 28 PS 29 PT 25 QA 29 RO 24 RS 22 RU 33 SA 24 SC 31 SD 18 SE 24 SI 19
+    SK 24 SM 27 SN 28 SO 23 ST 25 SV 28 TD 27 TG 28 TL 23 TN 24 TR 26 UA 29 VA 22 VG 24 XK 20 YE 30""".split())] * 2))
+
+
+def _iban_pattern() -> str:
+    """An account ends where its country's length does, whatever follows; other codes take all they can."""
+    countries = defaultdict(list)
+    for country, length in _IBAN_LENGTHS.items():
+        countries[int(length)].append(country)
+    known = "".join(rf"(?:{'|'.join(own)})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])|"
+                    for length, own in countries.items())
+    return (rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}"
+            r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9]))")
+
 
 def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]", "")
@@ -48,8 +70,7 @@ KINDS = {
     "card": (r"[0-9](?:[\x20-]?[0-9]){12}", r"[0-9](?:[\x20-]?[0-9])++", _luhn, 0.8, "card|visa|credit|payment"),
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]",
               lambda hit: F.length(_digits(hit)).between(9, 15), 0.8, "phone|tel|call|mobile"),
-    "iban": (r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-             _mod_97, 0.8, "iban|account|bank|konto"),
+    "iban": (r"[A-Z]{2}[0-9]{2}", _iban_pattern(), _mod_97, 0.8, "iban|account|bank|konto"),
     "key": (r"[A-Za-z0-9_]{32}", r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{32,128}(?![A-Za-z0-9_])",
             lambda hit: hit.rlike("[0-9]") & hit.rlike("[A-Za-z]"), 0.5, "token|secret|password|api.?key"),
 }

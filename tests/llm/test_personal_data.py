@@ -59,6 +59,16 @@ def test_checked_and_scored_kinds(spark):
     assert got == {1: "iban:5:32", 2: "", 3: "key:9:49", 4: ""}
 
 
+def test_accounts_end_at_their_length_whatever_follows(spark):
+    # Published sample accounts, with made-up text around them.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    rows = [(1, f"IBAN: {german} BIC: COBADEFFXXX"), (2, f"{german} 12 EUR"), (3, f"{german} {british} NO9386011117947 X"),
+            (4, german.replace(" ", "") + " BIC"), (5, german + "1 BIC")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pd.redact(documents).collect()}
+    assert got == {1: "IBAN: <iban> BIC: COBADEFFXXX", 2: "<iban> 12 EUR", 3: "<iban> <iban> <iban> X", 4: "<iban> BIC", 5: rows[4][1]}
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     rows = [(1, "é a@b.cd, +1 (017) 555-7713!", 7), (2, None, 8), (3, "clean  text ", 9), (4, "+49123456789@x.yz", 1)]
     got = pd.redact(spark.createDataFrame(rows, "doc_id long, text string, spans int")).orderBy("doc_id").collect()
