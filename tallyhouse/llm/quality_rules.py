@@ -3,8 +3,10 @@
 Fixed rules catch texts that are too short or mostly repeated. For the rest, each (language,
 source) gets a robust centre and covariance of four transformed statistics: the mean and
 covariance of the three quarters of its documents that lie closest together, found by repeating
-"estimate, keep the closest" as in the minimum covariance determinant method. A document is
-rejected when its Mahalanobis distance from that centre is beyond the cutoff.
+"estimate, keep the closest" as in the minimum covariance determinant method. A few documents say
+little about what is usual, so a group's estimates are blended by its size with those of its
+language, and these with those of the whole corpus. A document is rejected when its Mahalanobis
+distance from the blended centre is beyond the cutoff.
 
 Only Spark's own functions are used. Texts are read once; the estimates come from partial sums
 over a narrow table, so a source with a third of all documents is no harder than the others.
@@ -24,11 +26,13 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 KEPT_SHARE = 0.75  # of a group's documents that its estimates rest on
 STEPS = 4
+EVEN_DOCUMENTS = 100  # a group of this size counts as much as what it is blended with
 CUTOFF_SIGMAS = 4.0  # of the normal distribution, turned into a chi-square distance
 # Each statistic varies at least this much (standard deviation) in a group: a source whose
 # documents are nearly all free of symbols must not reject one for a few.
 LEAST_SPREAD = {"word_length": 0.08, "symbols": 0.12, "repeats": 0.12, "same_lines": 0.25}
 GROUP = ("lang", "source")
+_KEY = ("level", *GROUP)  # level 0: a group, 1: a language, 2: the corpus
 
 
 def _repeated_words(word_list: Column, hashes: Column) -> Column:
@@ -73,24 +77,29 @@ def _vector() -> dict[str, Column]:
     }
 
 
+def _pairs(names: Sequence[str]) -> list[tuple[str, str]]:
+    return [(a, b) for i, b in enumerate(names) for a in names[:i + 1]]
+
+
 def _factors(estimates: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the Cholesky factors of each group's covariance, column by column."""
     for i, row in enumerate(names):
         for j, column in enumerate(names[:i + 1]):
             rest = F.col(f"c_{column}_{row}")
-            if i == j:
-                rest = rest + F.lit(LEAST_SPREAD[row] ** 2)
             for k in range(j):
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             estimates = estimates.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return estimates.select(*[F.col(g).alias(f"of_{g}") for g in GROUP], *[f"m_{n}" for n in names],
-                            *[c for c in estimates.columns if c.startswith("l_")]).checkpoint()
+    return estimates.select(*[F.col(g).alias(f"of_{g}") for g in _KEY], *[c for c in estimates.columns if c[:2] in ("m_", "c_", "l_")]).checkpoint()
+
+
+def _same(prefix: str) -> Column:
+    return (F.col("level") == F.col(f"{prefix}_level")) & F.col("lang").eqNullSafe(F.col(f"{prefix}_lang")) & (
+        F.col("source").eqNullSafe(F.col(f"{prefix}_source")))
 
 
 def _distances(vectors: DataFrame, estimates: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance from the group's centre."""
-    same = [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in GROUP]
-    joined = vectors.join(estimates, same[0] & same[1])
+    joined = vectors.join(estimates, _same("of"))
     for i, name in enumerate(names):
         rest = F.col(name) - F.col(f"m_{name}")
         for k in range(i):
@@ -106,30 +115,52 @@ def _chi_square(degrees: int, sigmas: float) -> float:
     return degrees * (1 - part + sigmas * part ** 0.5) ** 3
 
 
-def _robust_distances(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
-    pairs = [(a, b) for i, b in enumerate(names) for a in names[:i + 1]]
+def _robust_estimates(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``size``, centre ``m_`` and covariance ``c_`` of each group, language and the corpus, each on its own."""
+    least = lambda a, b: F.lit(LEAST_SPREAD[a] ** 2 if a == b else 0.0)
     quarters = [F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q_{n}") for n in names]
-    start = vectors.groupBy(*GROUP).agg(*quarters).select(
-        *GROUP, *[F.col(f"q_{n}")[1].alias(f"m_{n}") for n in names],
-        *[(F.pow((F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0]) / 1.35, F.lit(2)) if a == b else F.lit(0.0)).alias(f"c_{a}_{b}")
-          for a, b in pairs])
+    start = vectors.groupBy(*_KEY).agg(*quarters).select(
+        *_KEY, *[F.col(f"q_{n}")[1].alias(f"m_{n}") for n in names],
+        *[((F.pow((F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0]) / 1.35, F.lit(2)) if a == b else F.lit(0.0)) + least(a, b))
+          .alias(f"c_{a}_{b}") for a, b in _pairs(names)])
     estimates = _factors(start, names)
-    near = [F.col(g).eqNullSafe(F.col(f"in_{g}")) for g in GROUP]
 
-    def with_quantile(distances: DataFrame, share: float) -> DataFrame:
-        limits = distances.groupBy(*[F.col(g).alias(f"in_{g}") for g in GROUP]).agg(
-            F.percentile_approx("distance", share, 1000).alias("limit"))
-        return distances.join(limits, near[0] & near[1]).drop(*[f"in_{g}" for g in GROUP])
+    def quantiles(distances: DataFrame, share: float) -> DataFrame:
+        return distances.groupBy(*[F.col(g).alias(f"in_{g}") for g in _KEY]).agg(
+            F.percentile_approx("distance", share, 1000).alias("limit"), F.count(F.lit(1)).alias("size"))
 
     for _ in range(STEPS):
-        closest = with_quantile(_distances(vectors, estimates, names), KEPT_SHARE).where("distance <= limit")
-        estimates = _factors(closest.groupBy(*GROUP).agg(
+        distances = _distances(vectors, estimates, names)
+        closest = distances.join(quantiles(distances, KEPT_SHARE), _same("in")).where("distance <= limit")
+        estimates = _factors(closest.groupBy(*_KEY).agg(
             *[F.avg(n).alias(f"m_{n}") for n in names],
-            *[F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs]), names)
+            *[(F.covar_pop(a, b) + least(a, b)).alias(f"c_{a}_{b}") for a, b in _pairs(names)]), names)
     # The closest documents understate the covariance: bring the median distance to its normal value.
-    final = with_quantile(_distances(vectors, estimates, names), 0.5)
-    return final.withColumn("distance", F.col("distance") / F.greatest(
-        F.lit(1.0), F.col("limit") / _chi_square(len(names), 0.0))).drop("limit")
+    medians = quantiles(_distances(vectors, estimates, names), 0.5)
+    scale = F.greatest(F.lit(1.0), F.col("limit") / _chi_square(len(names), 0.0))
+    own = estimates.select(*[F.col(f"of_{g}").alias(g) for g in _KEY], *[c for c in estimates.columns if c[:2] in ("m_", "c_")])
+    return own.join(medians, _same("in")).select(
+        *_KEY, "size", *[f"m_{n}" for n in names], *[(F.col(f"c_{a}_{b}") * scale).alias(f"c_{a}_{b}") for a, b in _pairs(names)]).checkpoint()
+
+
+def _blended(own: DataFrame, wider: DataFrame, same: Column) -> DataFrame:
+    """Estimates that lean on those of the wider group, the more so the fewer documents there are."""
+    parts = [c for c in own.columns if c[:2] in ("m_", "c_")]
+    wider = wider.select(F.col("lang").alias("w_lang"), *[F.col(c).alias(f"w_{c}") for c in parts])
+    weight = F.col("size") / (F.col("size") + EVEN_DOCUMENTS)
+    return own.join(F.broadcast(wider), same).select(
+        *_KEY, "size", *[(weight * F.col(c) + (1 - weight) * F.col(f"w_{c}")).alias(c) for c in parts])
+
+
+def _robust_distances(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+    none = F.lit(None).cast("string")
+    levels = [F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source")) for level, (lang, source) in
+              enumerate([(F.col("lang"), F.col("source")), (F.col("lang"), none), (none, none)])]
+    everywhere = vectors.select(*names, F.inline(F.array(*levels)))
+    own = _robust_estimates(everywhere, names)
+    languages = _blended(own.where("level = 1"), own.where("level = 2"), F.lit(True))
+    groups = _blended(own.where("level = 0"), languages, F.col("lang").eqNullSafe(F.col("w_lang")))
+    return _distances(vectors.withColumn("level", F.lit(0)), _factors(groups, names), names)
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:

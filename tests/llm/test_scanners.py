@@ -106,3 +106,14 @@ def test_quality_rules_count_and_reject(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == _counts(t)
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
     assert all(got[i].kept for i in range(7, 67)) and not got[67].kept and not got[67].base_failed
+
+
+def test_quality_rules_judge_small_sources_like_large_ones(spark):
+    good = [" ".join(PROSE.split()[i % 7:] + [str((i + 1) * k) for k in range(40)]) for i in range(90)]
+    junk = "### " * 3 + " ".join(f"&{i}&&&" for i in range(90))
+    rows = [(i, t, "en", "large" if i < 60 else f"small {i // 3}") for i, t in enumerate(good)]
+    rows += [(100, junk, "en", "large"), (101, junk, "en", "own"), (102, junk, "en", "small 20"), (103, junk, "xx", "own"), (104, junk, None, None),
+             (105, good[0], "en", "other"), (106, good[1], "yy", None)]
+    got = {r.doc_id: r.kept for r in quality_rules.judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {i for i, kept in got.items() if not kept} == {100, 101, 102, 103, 104}
