@@ -1,8 +1,10 @@
 """Find licence notices in documents and name the licence family.
 
-Each paragraph (line) is scored by a logistic regression over hashed single words and word pairs,
-trained here on variants of the notices below and on other text as the unknown class. A paragraph
-counts only when the model is sure enough and it also holds most of one of that family's notices.
+Passages that share word pairs with a notice are scored by a logistic regression over hashed single
+words and word pairs, trained here on variants of the notices below and on other text as the unknown
+class. The model names the family, whatever the length of the text around; a passage counts only when
+the model is sure enough and the passage also holds most of one of that family's notices. Line breaks
+are blanks.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ NOTICES = {
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License"],
-    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3."],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3.",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
     "mit": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
@@ -41,26 +44,33 @@ NOTICES = {
 FAMILIES = [*NOTICES, "unknown"]
 BUCKET_BITS = 15
 LEAST_PROBABILITY, LEAST_TEMPLATE_SHARE = 0.6, 0.7
+_AROUND = 8  # words on each side that are read too when the matching words alone do not suffice
 # Everyday text for the unknown class, some of it about licences without being a notice.
 _OTHER = ["the driver renewed her license at the office in the city", "he was released from work under the terms of the deal",
           "copyright law is a subject in the third year of the course", "this is the source of the river in the general area",
           "free of charge for any person with a copy of the public programme", "a version of the work in common use since the war"]
 
 
-def _features(data: np.ndarray, ends: np.ndarray, sizes: tuple[int, ...] = (1, 2)) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the words and word pairs of each paragraph, with their bounds; punctuation is a blank."""
-    plain = data.copy()
-    plain[np.isin(data, np.frombuffer(b".,;:()\"'!?/", np.uint8))] = 32
-    parts = [shingles(plain, ends, size) for size in sizes]
-    owner = np.concatenate([np.repeat(np.arange(len(ends) - 1), np.diff(bounds)) for _, bounds in parts])
-    order = np.argsort(owner, kind="stable")
-    buckets = np.concatenate([hashes >> np.uint64(64 - BUCKET_BITS) for hashes, _ in parts]).astype(np.int64)
-    return buckets[order], sum(bounds for _, bounds in parts)
+_MARKS = np.isin(np.arange(256), np.frombuffer(b".,;:()\"'!?/", np.uint8))
+_SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+
+
+def _plain(data: np.ndarray) -> np.ndarray:
+    """The text with punctuation as blanks."""
+    return np.where(_MARKS[data], np.uint8(32), data)
+
+
+def _buckets(plain: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the runs of ``size`` words of each text, with their bounds."""
+    hashes, bounds = shingles(plain, ends, size)
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), bounds
 
 
 def _of_strings(texts: list[str]) -> list[np.ndarray]:
-    buckets, bounds = _features(*text_bytes(pa.array(texts)))
-    return [buckets[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    """Buckets of the words and word pairs of each text."""
+    data, ends = text_bytes(pa.array(texts))
+    parts = [_buckets(_plain(data), ends, size) for size in (1, 2)]
+    return [np.concatenate([buckets[bounds[i]:bounds[i + 1]] for buckets, bounds in parts]) for i in range(len(texts))]
 
 
 @functools.cache
@@ -104,44 +114,79 @@ def _classify(model: tuple[np.ndarray, np.ndarray, float]):
     templates = [[np.unique(t) for t in _of_strings(notices)] for notices in NOTICES.values()]
     # Of w words and w - 1 pairs, a share s leaves at least s * (2w - 1) - w pairs. Pairs are rarer
     # than words, so this rules out nearly all text before anything is scored.
-    pairs = [(np.unique(_features(*text_bytes(pa.array([n])), sizes=(2,))[0]), len(t)) for own, family in
-             zip(NOTICES.values(), templates, strict=True) for n, t in zip(own, family, strict=True)]
+    pairs = [(np.unique(_buckets(_plain(data), ends, 2)[0]), len(t)) for own, family in
+             zip(NOTICES.values(), templates, strict=True) for n, t in zip(own, family, strict=True)
+             for data, ends in [text_bytes(pa.array([n]))]]
     telling = np.zeros((len(pairs), 1 << BUCKET_BITS), bool)
     for row, (own, _) in zip(telling, pairs, strict=True):
         row[own] = True
     some = telling.any(0)
-    least = np.array([max(1.0, LEAST_TEMPLATE_SHARE * size - (size - len(own))) for own, size in pairs])
+    least = [max(1.0, LEAST_TEMPLATE_SHARE * size - (size - len(own))) for own, size in pairs]
+    reach = [len(own) * 3 // 2 + 4 for own, _ in pairs]
 
     def judge(own: np.ndarray) -> dict | None:
         score = (weights[own].sum(0) / max(len(own), 1) ** 0.5 + bias) / temperature
         chance = np.exp(score - score.max())
         chance /= chance.sum()
-        shares = [max(np.isin(t, own).mean() for t in family) for family in templates]
-        best = int(np.argmax(np.array(shares) + 1e-3 * chance[:-1]))
-        sure = chance[best] >= LEAST_PROBABILITY or len(own) > 60  # long paragraphs dilute the model's score
-        if sure and shares[best] >= LEAST_TEMPLATE_SHARE:
-            return {"family": FAMILIES[best], "probability": float(chance[best]), "template_share": float(shares[best])}
-        return None
+        best = int(np.argmax(chance))
+        if FAMILIES[best] == "unknown" or chance[best] < LEAST_PROBABILITY:
+            return None
+        share = max(np.isin(t, own).mean() for t in templates[best])
+        if share < LEAST_TEMPLATE_SHARE:
+            return None
+        return {"family": FAMILIES[best], "probability": float(chance[best]), "template_share": float(share)}
+
+    def passages(at: np.ndarray, found: np.ndarray) -> Iterator[tuple[int, int]]:
+        """First and last matching pair wherever enough pairs of one notice lie close together."""
+        for own, enough, width in zip(telling, least, reach, strict=True):
+            hits, inside = at[own[found]], found[own[found]].tolist()
+            stops = np.searchsorted(hits, hits + width)
+            counts = stops - np.arange(len(hits))
+            starts = np.flatnonzero(counts >= enough)
+            n = 0
+            while n < len(starts):
+                near = starts[n:np.searchsorted(starts, stops[starts[n]])]
+                best = near[len(near) - 1 - int(np.argmax(counts[near][::-1]))]
+                first, last = int(best), int(stops[best]) - 1
+                n = int(np.searchsorted(starts, last + 1))
+                while inside[first] in inside[first + 1:last + 1]:  # the notice itself starts later
+                    first += 1
+                yield int(hits[first]), int(hits[last])
+
+    def notices(words: np.ndarray, found: np.ndarray, lines: np.ndarray) -> list[dict]:
+        """The notices of one text, from the buckets of its words and pairs and each word's line."""
+        at = np.flatnonzero(some[found])
+        judged = []
+        for first, last in set(passages(at, found[at])):
+            for around in (0, _AROUND):
+                a, b = max(first - around, 0), min(last + 2 + around, len(words))
+                notice = judge(np.unique(np.r_[words[a:b], found[a:b - 1]]))
+                if notice:
+                    judged.append((around, -notice["probability"], a, b, {"paragraph": int(lines[first]), **notice}))
+                    break
+        kept: list[tuple] = []
+        for own in sorted(judged, key=lambda j: j[:4]):
+            if all((own[3] <= k[2] or k[3] <= own[2]) and
+                   (own[4]["paragraph"], own[4]["family"]) != (k[4]["paragraph"], k[4]["family"]) for k in kept):
+                kept.append(own)
+        return [k[4] for k in sorted(kept, key=lambda k: k[2])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[list[dict]] = []
             for data, ends in text_parts(batch.column("text")):
-                # Paragraphs start where a text does and after each line break.
-                bounds = np.unique(np.r_[ends, np.flatnonzero(data == 10) + 1])
-                firsts = np.searchsorted(bounds, ends)
-                buckets, limits = _features(data, bounds)
-                found_pairs, pair_limits = _features(data, bounds, (2,))
-                at = np.flatnonzero(some[found_pairs])
-                paragraph = np.searchsorted(pair_limits, at, side="right") - 1
-                hits = np.array([np.bincount(paragraph, own[found_pairs[at]], len(bounds) - 1) for own in telling])
-                own_rows: list[list[dict]] = [[] for _ in ends[1:]]
-                for n in np.flatnonzero((hits >= least[:, None]).any(0)):
-                    notice = judge(np.unique(buckets[limits[n]:limits[n + 1]]))
-                    if notice:
-                        row = int(np.searchsorted(firsts, n, side="right")) - 1
-                        own_rows[row].append({"paragraph": int(n - firsts[row]), **notice})
-                found += own_rows
+                plain = _plain(data)
+                pair_buckets, pair_bounds = _buckets(plain, ends, 2)
+                hits = np.diff(np.r_[0, np.cumsum(some[pair_buckets])][pair_bounds])
+                for row, count in enumerate(hits):
+                    if count < min(least):
+                        found.append([])
+                        continue
+                    text = plain[ends[row]:ends[row + 1]]
+                    words, _ = _buckets(text, np.array([0, len(text)]), 1)
+                    blank = np.r_[True, _SPACE[text]]
+                    lines = np.cumsum(text == 10)[~blank[1:] & blank[:-1]]
+                    found.append(notices(words, pair_buckets[pair_bounds[row]:pair_bounds[row + 1]], lines))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _NOTICE_TYPE)], names=["doc_id", "notices"])
     return run
 
@@ -153,8 +198,9 @@ _NOTICE_TYPE = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.stri
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """``doc_id, families, notices`` of every document; both lists are empty where none is found.
 
-    ``notices`` names the paragraph (from 0), the family, the model's probability and the share of
-    the best notice's words that the paragraph holds. A null text has no paragraphs.
+    ``notices`` names the paragraph (the line, from 0, where the notice starts), the family, the
+    model's probability and the share of the family's best notice that the passage holds. A null
+    text has no paragraphs.
     """
     notices = "array<struct<paragraph:int,family:string,probability:double,template_share:double>>"
     found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

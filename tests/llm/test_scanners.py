@@ -15,6 +15,48 @@ def test_licences_are_named_and_other_text_is_not(spark):
                    7: (["gpl"], [2]), 8: (["apache"], [5000])}
 
 
+# The customary headers.
+HEADERS = {
+    "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "lgpl": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "apache": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining
+a copy of this software and associated documentation files (the
+"Software"), to deal in the Software without restriction""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "mpl": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "public-domain": """This is free and unencumbered software released
+into the public domain.""",
+    "cc-by": """This work is licensed under a Creative Commons
+Attribution 4.0 International License.""",
+    "cc-by-sa": """This work is licensed under a Creative Commons
+Attribution-ShareAlike 4.0 International License.""",
+    "cc-by-nc": """This work is licensed under a Creative Commons
+Attribution-NonCommercial 4.0 International License.""",
+    "reserved": """Copyright (c) 2024 Some Company.
+All rights reserved.""",
+}
+
+
+def test_licence_headers_are_named_at_any_length(spark):
+    shapes = [lambda t: t.replace("\n", " "), lambda t: PROSE * 3 + t.replace("\n", " ") + " " + PROSE * 3]
+    rows = [(f"{family} {n}", shape(text)) for family, text in HEADERS.items() for n, shape in enumerate(shapes)]
+    numbered = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {rows[r.doc_id][0]: r.families for r in licenses.scan_licenses(numbered).collect()}
+    assert got == {name: [name.split()[0]] for name, _ in rows}
+
+
 def test_preferences_share_a_prompt_and_mask_what_is_not_learned(spark):
     turns = [("p", True, 0, "user", "hi"), ("p", True, 1, "assistant", "hello"), ("p", True, 2, "user", "a?"), ("p", True, 3, "assistant", "yes é"),
              ("p", False, 0, "user", "hi"), ("p", False, 1, "assistant", "hello"), ("p", False, 2, "user", "a?"), ("p", False, 3, "assistant", None),
