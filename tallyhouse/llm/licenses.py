@@ -4,7 +4,7 @@ Passages that share word pairs with a notice are scored by a logistic regression
 words and word pairs, trained here on variants of the notices below and on other text as the unknown
 class. The model names the family, whatever the length of the text around; a passage counts only when
 the model is sure enough and the passage also holds most of one of that family's notices. Line breaks
-are blanks.
+and comment marks are blanks, so a notice may be wrapped over several lines.
 """
 
 from __future__ import annotations
@@ -51,13 +51,16 @@ _OTHER = ["the driver renewed her license at the office in the city", "he was re
           "free of charge for any person with a copy of the public programme", "a version of the work in common use since the war"]
 
 
-_MARKS = np.isin(np.arange(256), np.frombuffer(b".,;:()\"'!?/", np.uint8))
+_MARKS = np.isin(np.arange(256), np.frombuffer(b".,;:()\"'!?/*#%<>|", np.uint8))
 _SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
 
 
 def _plain(data: np.ndarray) -> np.ndarray:
-    """The text with punctuation as blanks."""
-    return np.where(_MARKS[data], np.uint8(32), data)
+    """The text with punctuation, comment marks and dashes outside words as blanks."""
+    plain = np.where(_MARKS[data], np.uint8(32), data)
+    gap = np.r_[True, _SPACE[plain] | (plain == 45), True]
+    plain[(plain == 45) & (gap[:-2] | gap[2:])] = 32
+    return plain
 
 
 def _buckets(plain: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ def test_licences_are_named_and_other_text_is_not(spark):
                    7: (["gpl"], [2]), 8: (["apache"], [5000])}
 
 
-# The customary headers.
+# The customary headers, as source files carry them.
 HEADERS = {
     "gpl": """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
@@ -49,8 +49,9 @@ All rights reserved.""",
 }
 
 
-def test_licence_headers_are_named_at_any_length(spark):
-    shapes = [lambda t: t.replace("\n", " "), lambda t: PROSE * 3 + t.replace("\n", " ") + " " + PROSE * 3]
+def test_licence_headers_are_named_on_one_line_or_many(spark):
+    shapes = [lambda t: t, lambda t: t.replace("\n", " "), lambda t: "/*\n * " + t.replace("\n", "\n * ") + "\n */\nint x;",
+              lambda t: "-- " + t.replace("\n", "\n-- "), lambda t: PROSE * 3 + t.replace("\n", " ") + " " + PROSE * 3]
     rows = [(f"{family} {n}", shape(text)) for family, text in HEADERS.items() for n, shape in enumerate(shapes)]
     numbered = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
     got = {rows[r.doc_id][0]: r.families for r in licenses.scan_licenses(numbered).collect()}
