@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2  # id that closes every document
 OPEN_SEQUENCES = 4096
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # read as one token where a text holds it
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 400_000  # words whose ids a worker keeps
@@ -40,10 +41,10 @@ class WordIds(dict):
         super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self._encoding.encode_ordinary(text))
+        return b"".join(i.to_bytes(4, "little") for i in self._encoding.encode(text, allowed_special="all"))
 
     def __missing__(self, word: str) -> bytes | None:
         plain = word and not word[0].isspace() and not word[-1].isspace()

@@ -13,7 +13,7 @@ def _texts():
     words = ["".join(rng.choices("abcdeéß'1,.\n", k=rng.randint(1, 9))) for _ in range(500)]
     texts = [" ".join(rng.choices(words, k=rng.randint(0, 900))) for _ in range(150)]
     return texts + [None, "", " ", "  a  b ", "a \n b\t c", " lead", "trail ", "a  b  c", "x" * 9000, "it's 's  's",
-                    "<|endoftext|> here", "日本語 の テキスト", texts[0], texts[0], "\n\n a\n\nb \n"]
+                    "<|endoftext|> here", "a <|endoftext|> b<|endoftext|>c  <|endoftext|>\n", "it <|endoftext|>", "<|endoftext|><|endoftext|> <|endoftext", "日本語 の テキスト", texts[0], texts[0], "\n\n a\n\nb \n"]
 
 
 def test_pieces_fill_sequences_and_hold_all_tokens(spark):
@@ -21,7 +21,6 @@ def test_pieces_fill_sequences_and_hold_all_tokens(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = packing.packed_pieces(documents).collect()
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     pieces, sequences = {}, {}
     for r in rows:
         pieces.setdefault(r.doc_id, []).append(r)
