@@ -8,64 +8,22 @@ The pieces of one Arrow batch are placed longest first, which leaves short ones
 
 from __future__ import annotations
 
-import base64
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.tokens import ranks_path, word_ids
+
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2  # id that closes every document
 OPEN_SEQUENCES = 4096
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # read as one token where a text holds it
-RANKS_FILE = "byte_bpe_50k.tiktoken"
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 400_000  # words whose ids a worker keeps
 _SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
-class WordIds(dict):
-    """Ids of each word with the space before it, as little-endian 32-bit integers.
-
-    A byte-pair tokenizer never joins characters across a space that stands between two words,
-    so a text's ids are its words' ids in a row. A word that holds white space at its ends (the
-    text has several white spaces together) maps to None, and the text is encoded as a whole.
-    """
-
-    def __init__(self, ranks_file: str):
-        super().__init__()
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self._encoding.encode(text, allowed_special="all"))
-
-    def __missing__(self, word: str) -> bytes | None:
-        plain = word and not word[0].isspace() and not word[-1].isspace()
-        ids = self.encode(" " + word) if plain else None
-        if len(self) < _REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def of_text(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if not first[-1:].isspace():
-            try:
-                return self.encode(first) + b"".join(map(self.__getitem__, rest))
-            except TypeError:
-                pass
-        return self.encode(text)
-
-
-_loaded: dict[str, WordIds] = {}  # kept by the worker from task to task
-
-
 class OpenSequences:
     """Sequences that can still take pieces."""
 
@@ -103,14 +61,12 @@ class OpenSequences:
 
 def _pack(ranks_file: str, capacity: int, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if ranks_file not in _loaded:
-            _loaded[ranks_file] = WordIds(ranks_file)
-        word_ids, end = _loaded[ranks_file], END_OF_TEXT.to_bytes(4, "little")
+        vocabulary, end = word_ids(ranks_file), END_OF_TEXT.to_bytes(4, "little")
         open_ones = OpenSequences(capacity, most, TaskContext.get().partitionId() << 33)
         for batch in batches:
             pieces = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = word_ids.of_text(text or "") + end
+                ids = vocabulary.of_text(text or "") + end
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 pieces += [(doc_id, n, a, b - a, ids[4 * a:4 * b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -130,11 +86,11 @@ def pack_sequences(documents: DataFrame, tokenizers: str | None = None, sequence
     ``ids`` are unsigned little-endian 32-bit integers and end with ``END_OF_TEXT``. A document
     longer than a sequence is cut into full pieces, of which the first may be shorter. A null text
     is an empty one. Repeated documents are packed each time. ``tokenizers`` is the folder that
-    holds ``RANKS_FILE`` on every machine; the environment variable TOKENIZER_DIR by default.
+    holds the vocabulary on every machine; the environment variable TOKENIZER_DIR by default. An
+    empty table gives no pieces.
     """
-    ranks_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _pack(ranks_file, sequence_tokens, open_sequences), _SCHEMA)
+        _pack(ranks_path(tokenizers), sequence_tokens, open_sequences), _SCHEMA)
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:

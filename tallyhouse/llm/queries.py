@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import (fingerprints, licenses, mixing, near_duplicates, packing, personal_data, quality_model,
-                            quality_rules, repeats)
+                            quality_rules, repeats, vector_packing)
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,6 +32,11 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.packed_pieces(_documents(spark, source_dir))
 
 
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences with several limits."""
+    return vector_packing.packed_documents(_documents(spark, source_dir))
+
+
 def quality_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics of each document and whether it is kept."""
     return quality_rules.judge_quality(_documents(spark, source_dir))

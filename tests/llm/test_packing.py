@@ -53,3 +53,20 @@ def test_fullest_sequence_closes_first():
     assert [bins.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
     assert bins.place(2) == (1, 7)  # the sequence with 8 of 10 was closed
     assert bins.place(4) == (0, 6)
+
+
+def test_very_long_blank_runs_keep_their_ids(spark):
+    blank = 1_200_000
+    texts = [" " * blank, "\n" * blank, "a" + " " * blank + "b", "a" + "\n" * blank + "b  c", " " * blank + "<|endoftext|> x"]
+    rows = packing.pack_sequences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2))
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = {}
+    for r in rows.select("doc_id", "start", "ids").orderBy("doc_id", "start").collect():
+        ids.setdefault(r.doc_id, []).append(r.ids)
+    for doc_id, text in enumerate(texts):
+        want = np.array([*reference.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()
+        assert b"".join(ids[doc_id]) == want
+
+
+def test_empty_table_gives_no_pieces(spark):
+    assert packing.packed_pieces(spark.createDataFrame([], "doc_id long, text string, ids string")).count() == 0
