@@ -6,18 +6,22 @@ span raise or lower its score. Email, IP, card and phone spans that pass their v
 stay. Bank accounts and access keys, which are easier to mistake, need a score of ``MIN_SCORE``.
 
 Only Spark's own functions are used, and texts are not shuffled. The patterns match without
-backtracking over long runs, so their time follows the text's length.
+backtracking over long runs, and running totals over the matches are built in doubling steps, so
+the time follows the text's length however many matches it holds.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_SCORE = 0.7
 _NEAR = 40  # characters before a span that are read as its context
+_BLOCK = 1024  # characters in a block of text when pieces are cut out
+_SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"  # of a run of digits; zeros alone are 0
 
 # Length of a bank account number by country, without blanks.
@@ -71,38 +75,54 @@ KINDS = {
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]",
               lambda hit: F.length(_digits(hit)).between(9, 15), 0.8, "phone|tel|call|mobile"),
     "iban": (r"[A-Z]{2}[0-9]{2}", _iban_pattern(), _mod_97, 0.8, "iban|account|bank|konto"),
-    "key": (r"[A-Za-z0-9_]{32}", r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{32,128}(?![A-Za-z0-9_])",
+    "key": (r"[A-Za-z0-9_]{32}", r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{32,}+",
             lambda hit: hit.rlike("[0-9]") & hit.rlike("[A-Za-z]"), 0.5, "token|secret|password|api.?key"),
 }
 ALWAYS_KEPT = ("email", "ip", "card", "phone")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array, all values up to it joined.
+
+    Each step joins every value with the one 1, 2, 4, ... places before it. Appending to a growing
+    array instead would copy it for every value.
+    """
+    steps = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda step: step < F.size(values))
+    return F.aggregate(steps, values, lambda so_far, step: F.transform(so_far, lambda value, i: F.when(
+        i >= step, join(value, F.get(so_far, i - step))).otherwise(value)))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Array of ``kind, start, end, score``, in code points, for the valid matches of one pattern.
 
     The text between matches and the matches themselves alternate, so adding up their lengths
-    gives every match's place in one pass.
+    gives every match's place.
     """
     hint, pattern, valid, score, context = KINDS[kind]
-    span = "array<struct<kind:string,start:int,end:int,score:double>>"
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("found"))
 
-    def step(so_far: Column, pair: Column) -> Column:
-        begin = so_far["at"] + F.char_length(pair["gap"])
-        end = begin + F.coalesce(F.char_length(pair["hit"]), F.lit(0))
-        near = F.lower(F.right(pair["gap"], F.lit(_NEAR))).rlike(context)
+    def judged(gap: Column, hit: Column) -> Column:
+        near = F.lower(F.right(gap, F.lit(_NEAR))).rlike(context)
         points = F.round(F.lit(score) + F.when(near, 0.2).otherwise(-0.1), 2)
-        keep = pair["hit"].isNotNull() & valid(pair["hit"])
+        keep = hit.isNotNull() & valid(hit)
         if kind not in ALWAYS_KEPT:
             keep = keep & (points >= MIN_SCORE)
-        own = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), points.alias("score"))
-        return F.struct(end.alias("at"), F.when(keep, F.concat(so_far["found"], F.array(own).cast(span)))
-                        .otherwise(so_far["found"]).alias("found"))
+        size = F.coalesce(F.char_length(hit), F.lit(0))
+        return F.struct(keep.alias("keep"), points.alias("score"), size.alias("size"), (F.char_length(gap) + size).alias("step"))
+
+    def placed(found: Column) -> Column:
+        ends = _running(F.transform(found, lambda s: s["step"]), lambda a, b: a + b)
+        spans = F.zip_with(found, ends, lambda s, end: F.struct(s["keep"].alias("keep"), F.struct(
+            F.lit(kind).alias("kind"), (end - s["size"]).alias("start"), end.alias("end"), s["score"].alias("score")).alias("span")))
+        return F.transform(F.filter(spans, lambda s: s["keep"]), lambda s: s["span"])
 
-    pairs = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"))
     possible = text.contains(hint) if hint == "@" else text.rlike(hint)
-    return F.when(possible, F.aggregate(pairs, start, step, lambda s: s["found"])).otherwise(F.array().cast(span))
+    return F.when(possible, _with(F.zip_with(gaps, hits, judged), placed)).otherwise(F.array().cast(_SPAN))
 
 
 def find_personal_data(documents: DataFrame, text_column: str = "text", name: str = "spans") -> DataFrame:
@@ -120,21 +140,33 @@ def redact(documents: DataFrame, text_column: str = "text") -> DataFrame:
     All other columns, and texts without spans, stay as they are.
     """
     # By start, the longest first.
-    span = F.sort_array(F.transform("_th_spans", lambda s: F.struct(
+    spans = F.sort_array(F.transform("_th_spans", lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("less"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     text = F.col(text_column)
-    piece = lambda a, b: F.substr(text, a + 1, b - a)
+    # Cutting a piece out of a long text steps over all before it, so pieces are cut from blocks.
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+
+    def clean(parts: Column) -> Column:
+        reached, own, blocks = parts["reached"], parts["spans"], parts["blocks"]
+
+        def piece(a: Column, b: Column) -> Column:
+            first = F.floor(a / _BLOCK).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, F.floor(b / _BLOCK).cast("int") - first + 1), "")
+            return F.substr(near, a % _BLOCK + 1, b - a)
+
+        def replaced(s: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            return F.when(s["start"] >= before, F.concat(piece(before, s["start"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(own, replaced), ""), piece(F.element_at(reached, -1), parts["size"]))
 
-    def step(so_far: Column, s: Column) -> Column:
-        parts = F.concat(so_far["parts"], F.array(piece(so_far["at"], s["start"]), F.concat(F.lit("<"), s["kind"], F.lit(">"))))
-        return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= so_far["at"], parts).otherwise(so_far["parts"]).alias("parts"))
+    def with_reach(own: Column) -> Column:
+        reached = _running(F.transform(own, lambda s: s["end"]), F.greatest)
+        parts = F.struct(own.alias("spans"), reached.alias("reached"), blocks.alias("blocks"), F.char_length(text).alias("size"))
+        return _with(parts, clean)
 
-    clean = F.aggregate(span, begin, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), piece(s["at"], F.char_length(text))))
     found = find_personal_data(documents, text_column, "_th_spans")
-    return found.withColumn(text_column, F.when(F.size("_th_spans") > 0, clean).otherwise(text)).drop("_th_spans")
+    return found.withColumn(text_column, F.when(F.size("_th_spans") > 0, _with(spans, with_reach)).otherwise(text)).drop("_th_spans")
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:

@@ -66,6 +66,7 @@ class Waiting:
 
     def __init__(self, limits: Limits):
         self._limits = limits
+        self._squares = np.array([limits.tokens, limits.loss_tokens], float) ** 2
         self._own: list[list[Piece]] = []
         self._index: dict[tuple[int, int], int] = {}
         self._needs = np.empty((64, 2))  # a row per pair of needs seen
@@ -112,11 +113,12 @@ class Waiting:
         """
         used = len(self._own)
         needs, there = self._needs[:used], self._count[:used] > 0
-        limits = np.array([self._limits.tokens, self._limits.loss_tokens], float)
-        score = needs @ (weights * room / limits**2)
+        score = needs @ (weights * room / self._squares)
         fits = there & (needs[:, 0] <= room[0]) & (needs[:, 1] <= room[1])
-        some = bool(fits.any())
-        return self._take(int(np.where(fits if some else there, score, -1.0).argmax())), some
+        row = int(np.where(fits, score, -1.0).argmax())
+        if fits[row]:
+            return self._take(row), True
+        return self._take(int(np.where(there, score, -1.0).argmax())), False
 
 
 def fill_sequence(waiting: Waiting, limits: Limits) -> list[Piece]:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 from tallyhouse.llm import personal_data as pd
 
@@ -73,3 +74,28 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     rows = [(1, "é a@b.cd, +1 (017) 555-7713!", 7), (2, None, 8), (3, "clean  text ", 9), (4, "+49123456789@x.yz", 1)]
     got = pd.redact(spark.createDataFrame(rows, "doc_id long, text string, spans int")).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(1, "é <email>, <phone>!", 7), (2, None, 8), (3, "clean  text ", 9), (4, "<email>", 1)]
+
+
+def test_very_many_hits_take_time_in_proportion(spark):
+    # Made-up addresses; the second text alternates kinds and overlaps them.
+    rows = [(1, "é" + " ".join(f"u{i}@mail.example" for i in range(100_000))), (2, "a@b.cd +49123456789@x.yz 10.0.0.1, " * 20_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    began = time.monotonic()
+    got = {r.doc_id: r for r in pd.personal_data_report(documents).collect()}
+    clean = {r.doc_id: r.text for r in pd.redact(documents).collect()}
+    assert time.monotonic() - began < 60
+    for doc_id, text in rows:
+        want = _brute(text)
+        assert got[doc_id].base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
+    assert clean == {1: "é" + " ".join(["<email>"] * 100_000), 2: "<email> <email> <ip>, " * 20_000}
+
+
+def test_long_keys_are_found(spark):
+    key = "a1" * 3000  # made up
+    got = pd.redact(spark.createDataFrame([(1, f"secret {key}, {key}")], "doc_id long, text string")).first()
+    assert got.text == f"secret <key>, {key}"
+
+
+def test_empty_table_gives_an_empty_one(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert pd.personal_data_report(empty).count() == 0 and pd.redact(empty).count() == 0
