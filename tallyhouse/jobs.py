@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import ingest, refresh, schemas
 from tallyhouse.functions.conform import conform
-from tallyhouse.plans import (baskets, customers, distribution, logins, marts, models, orders, quality,
-                              reports)
+from tallyhouse.plans import (baskets, customers, distribution, login_effects, logins, marts, models, orders,
+                              profiling, quality, recommendations, reports, star_schema)
 from tallyhouse.sinks import exports
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.shop import ShopTables
+from tallyhouse.sources.shop import FILE_NAMES, ShopTables
 
 
 def _lines(shop: ShopTables) -> DataFrame:
@@ -326,3 +326,43 @@ def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
 def coupon_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Basket size and value of orders per coupon used, against orders without a coupon."""
     return reports.coupon_effectiveness(_lines(ShopTables(spark, source_dir)))
+
+
+# What follows a login.
+def login_channel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logins, orders and net value per login channel."""
+    shop = ShopTables(spark, source_dir)
+    return login_effects.login_channel_sales(shop.login_attempts, shop.orders, _values(shop))
+
+
+def account_takeovers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the orders to review after probable account takeovers; return the takeovers."""
+    shop = ShopTables(spark, source_dir)
+    warehouse = Warehouse(spark)
+    takeovers = warehouse.replace("account_takeovers", login_effects.orders_per_takeover(
+        login_effects.account_takeovers(shop.login_attempts), shop.orders))
+    warehouse.replace("takeover_orders_to_review", login_effects.orders_to_review(takeovers, shop.orders))
+    return takeovers
+
+
+# The reporting model and the profile of the raw tables.
+def sales_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the sales facts and their dimensions; return them joined, one row per sale."""
+    shop = ShopTables(spark, source_dir)
+    warehouse = Warehouse(spark)
+    return star_schema.sales_report(
+        warehouse.replace("sales_facts", star_schema.sales_facts(_lines(shop))),
+        warehouse.replace("customer_dimension", star_schema.customer_dimension(shop.customers)),
+        warehouse.replace("product_dimension", star_schema.product_dimension(shop.products, shop.product_categories, shop.suppliers)),
+        warehouse.replace("coupon_dimension", star_schema.coupon_dimension(shop.coupons)))
+
+
+def raw_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, nulls, blanks, distinct values and extremes of every column of the raw tables."""
+    shop = ShopTables(spark, source_dir)
+    return profiling.profile_tables({file: shop.table(name) for name, file in FILE_NAMES.items()})
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for every buyer that they have not bought yet."""
+    return recommendations.recommend_products(_lines(ShopTables(spark, source_dir)))
