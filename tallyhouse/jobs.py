@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import ingest, refresh, schemas
 from tallyhouse.functions.conform import conform
-from tallyhouse.plans import (baskets, customers, distribution, login_effects, logins, marts, models, orders,
+from tallyhouse.plans import (baskets, customers, distribution, lifetime_value, login_effects, logins, marts, models, orders,
                               profiling, quality, recommendations, reports, star_schema)
 from tallyhouse.sinks import exports
 from tallyhouse.sinks.warehouse import Warehouse
@@ -366,3 +366,8 @@ def raw_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten products for every buyer that they have not bought yet."""
     return recommendations.recommend_products(_lines(ShopTables(spark, source_dir)))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each buyer will probably spend over the next quarter."""
+    return lifetime_value.customer_lifetime_value(_values(ShopTables(spark, source_dir)))
