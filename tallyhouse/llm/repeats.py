@@ -129,8 +129,10 @@ def _refine(pieces: DataFrame) -> DataFrame:
     """
     buckets = pieces.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"),
                                            (F.min("context") != F.max("context")).alias("mixed"))
+    # Spark splits a hot bucket only in a join that does not also aggregate, so the counts are stored.
+    buckets = buckets.where("members > 1").drop("members").checkpoint()
     # Most pieces are unique. What remains is stored, so that the texts are not hashed for each use.
-    shared = pieces.join(buckets.where("members > 1").drop("members"), "bucket").checkpoint()
+    shared = pieces.join(buckets, "bucket").checkpoint()
     place = F.struct("id", "start")
     contexts = (shared.where("mixed").groupBy("bucket", "context")
                 .agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("keeper")))

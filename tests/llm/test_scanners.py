@@ -7,7 +7,7 @@ PROSE = ("the river runs past the old mill and the people of the town walk along
 
 def test_licences_are_named_and_other_text_is_not(spark):
     rows = [(1, "some text\nReleased under the MIT License.\nmore"), (2, "Licensed under CC BY-NC 4.0."), (3, None), (4, ""),
-            (5, PROSE * 20), (6, "She renewed her driving license under the new terms of the city."), (7, "\n\n" + licenses.NOTICES["gpl"][0]),
+            (5, PROSE * 20), (6, "She renewed her driving license under the new terms of the city."), (7, "\n\n" + licenses.SENTENCES["gpl"][0]),
             (8, "x\n" * 5000 + "Licensed under the Apache License, Version 2.0.")]
     got = {r.doc_id: (r.families, [n.paragraph for n in r.notices])
            for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
@@ -73,6 +73,25 @@ def test_preferences_share_a_prompt_and_mask_what_is_not_learned(spark):
     assert (got["longer"].chosen, got["longer"].rejected) == ("<|assistant|>\ny\n", "")
 
 
+def test_notices_in_words_not_trained_on(spark):
+    # Wordings that the model was not trained on.
+    wanted = {
+        "This file is part of a program: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation": ["agpl"],
+        "Licensed under CC BY-ND 4.0.": ["cc-by-nd"], "These slides are shared under CC BY-NC-SA 4.0.": ["cc-by-nc-sa"],
+        "This software is not released under the MIT License.": [], "Distributed under the Apache 2.0 license.": ["apache"],
+        "// SPDX-License-Identifier: MIT": ["mit"], "# SPDX-License-Identifier: Apache-2.0": ["apache"],
+        "The code is available under the ISC License.": ["isc"], "Made available under the zlib License.": ["zlib"],
+        "This content is made available under the Eclipse Public License 2.0": ["epl"], "Dedicated under CC0 1.0 by its author.": ["cc0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided": ["isc"],
+        "The general public may park under the bridge; a license is not needed.": [], "MIT students met in Boston.": []}
+    rows = list(enumerate(wanted))
+    got = {rows[r.doc_id][1]: r.families for r in licenses.scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == wanted
+    assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string, notices string")).count() == 0
+
+
 def test_quality_model_separates_held_out_junk(spark):
     rows = [(i, " ".join(PROSE.split()[i % 9:][: 12 + i % 20]) + ".") for i in range(400)]
     rows += [(1000 + i, " ".join(w + "###" for w in PROSE.split()[i % 7:][:20])) for i in range(60)]
