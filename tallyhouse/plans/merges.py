@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tallyhouse import schemas
 from tallyhouse.plans.customers import customers_latest
 from tallyhouse.plans.orders import finished_order_value, order_values, priced_lines
-from tallyhouse.sinks.versioned import VersionedTable
+from tallyhouse.sinks.partitioned import SLICE, PartitionedTable
 
 ORDER_VALUE = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("products_ordered", T.StringType()),
@@ -43,27 +43,24 @@ def batch_order_values(orders: DataFrame, order_items: DataFrame, products: Data
     return finished_order_value(order_values(priced_lines(orders, order_items, products, coupons)))
 
 
-def apply_customer_batch(table: VersionedTable, key: str, batch: DataFrame) -> DataFrame:
-    return table.commit(upsert_customers(table.current(), batch), key)
+def apply_customer_batch(table: PartitionedTable, key: str, batch: DataFrame) -> DataFrame:
+    return table.merge(key, batch.select(*schemas.CUSTOMERS.fieldNames()), upsert_customers)
 
 
-def apply_order_batch(table: VersionedTable, key: str, orders: DataFrame, order_items: DataFrame,
+def apply_order_batch(table: PartitionedTable, key: str, orders: DataFrame, order_items: DataFrame,
                       products: DataFrame, coupons: DataFrame) -> DataFrame:
-    updates = batch_order_values(orders, order_items, products, coupons)
-    return table.commit(merge_order_values(table.current(), updates), key)
+    return table.merge(key, batch_order_values(orders, order_items, products, coupons), merge_order_values)
 
 
-def pending(table: VersionedTable, keys: Iterable[str]) -> list[str]:
+def pending(table: PartitionedTable, keys: Iterable[str]) -> list[str]:
     """The batch keys that the table's log does not show, in order."""
     done = set(table.applied())
     return [key for key in keys if key not in done]
 
 
-def customer_table(spark, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, schemas.CUSTOMERS)
-
-
-def order_value_table(spark, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, ORDER_VALUE)
+def customer_table(spark, root: str, ids_per_slice: int = SLICE) -> PartitionedTable:
+    return PartitionedTable(spark, root, schemas.CUSTOMERS, "id", ids_per_slice)
 
 
+def order_value_table(spark, root: str, ids_per_slice: int = SLICE) -> PartitionedTable:
+    return PartitionedTable(spark, root, ORDER_VALUE, "order_id", ids_per_slice)

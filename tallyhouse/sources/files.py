@@ -67,3 +67,15 @@ def read_small_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    hpath, fs = _path(spark, path)
+    return fs.exists(hpath)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    hpath, fs = _path(spark, path)
+    fs.delete(hpath, True)

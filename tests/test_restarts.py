@@ -1,5 +1,7 @@
 """Re-runnable jobs: a refresh stopped part-way, and batch merges re-applied and resumed."""
 
+import glob
+import shutil
 import tempfile
 
 import pytest
@@ -51,3 +53,38 @@ def test_customer_merges_are_idempotent_and_resume(spark):
     merges.apply_customer_batch(resumed, keys[2], exports.where(day == keys[2]))
     final = merges.apply_customer_batch(resumed, keys[0], exports.where(day == keys[0]))
     assert sorted((r["id"], r["address"]) for r in final.collect()) == [(1, "new"), (2, "x"), (3, "y")]
+
+
+def _export(spark, *rows):
+    frame = spark.createDataFrame(list(rows), "id long, address string, exported_at string")
+    return conform(frame.withColumn("exported_at", F.to_timestamp_ntz("exported_at")), schemas.CUSTOMERS)
+
+
+def test_merges_rewrite_only_touched_slices(spark):
+    root = tempfile.mkdtemp(prefix="merge-")
+    table = merges.customer_table(spark, root, ids_per_slice=10)
+    # Made-up customers in three slices.
+    merges.apply_customer_batch(table, "a", _export(spark, *[(i, "old", "2026-07-01 09:00:00") for i in range(30)]))
+    before = {n: set(glob.glob(f"{root}/data/_slice={n}/*")) for n in range(4)}
+    final = merges.apply_customer_batch(table, "b", _export(spark, (12, "new", "2026-07-02 09:00:00"), (31, "x", "2026-07-02 09:00:00")))
+    after = {n: set(glob.glob(f"{root}/data/_slice={n}/*")) for n in range(4)}
+    assert [before[n] == after[n] for n in range(4)] == [True, False, True, False]
+    rows = {r.id: r.address for r in final.collect()}
+    assert rows == {**dict.fromkeys(range(30), "old"), 12: "new", 31: "x"}
+
+
+def test_merge_stopped_while_replacing_is_finished_by_the_next_job(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="merge-")
+    table = merges.customer_table(spark, root, ids_per_slice=10)
+    merges.apply_customer_batch(table, "a", _export(spark, (1, "old", "2026-07-01 09:00:00"), (11, "old", "2026-07-01 09:00:00")))
+
+    def stop(batch):
+        shutil.rmtree(f"{root}/data/_slice=0")  # a replacement that got halfway
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(table, "_publish", stop)
+    with pytest.raises(RuntimeError):
+        merges.apply_customer_batch(table, "b", _export(spark, (1, "new", "2026-07-02 09:00:00")))
+    resumed = merges.customer_table(spark, root, ids_per_slice=10)
+    assert merges.pending(resumed, ["a", "b", "c"]) == ["c"]
+    assert sorted((r.id, r.address) for r in resumed.current().collect()) == [(1, "new"), (11, "old")]
