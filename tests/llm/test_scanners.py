@@ -179,3 +179,9 @@ def test_quality_rules_judge_small_sources_like_large_ones(spark):
     got = {r.doc_id: r.kept for r in quality_rules.judge_quality(
         spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert {i for i, kept in got.items() if not kept} == {100, 101, 102, 103, 104}
+
+
+def test_quality_rules_and_preferences_take_empty_tables(spark):
+    assert quality_rules.judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+    turns = spark.createDataFrame([], "pair_id long, chosen boolean, turn int, role string, text string")
+    assert preferences.format_preferences(turns).count() == 0
