@@ -17,7 +17,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 400_000  # words whose ids a worker keeps
 # White space as the split pattern sees it. Its look-ahead cannot step back over a very long run.
-_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}+")
+_LONG = 10_000
+_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}+" % _LONG)
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -40,17 +41,20 @@ class WordIds(dict):
         self._text = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
         self._blank = tiktoken.Encoding("blank", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
+    def _ids(self, text: str) -> list[int]:
+        return self._text.encode(text, allowed_special="all") if "<|" in text else self._text.encode_ordinary(text)
+
     def encode(self, text: str) -> bytes:
         ids, at = [], 0
-        for run in _LONG_BLANK.finditer(text):
+        for run in _LONG_BLANK.finditer(text) if len(text) >= _LONG else ():
             # The last blank goes with the word after it, if there is one.
             ends = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
             stop = run.end() if ends else run.end() - 1
-            ids += self._text.encode(text[at:run.start()], allowed_special="all")
+            ids += self._ids(text[at:run.start()])
             ids += self._blank.encode_ordinary(text[run.start():stop])
             at = stop
-        ids += self._text.encode(text[at:], allowed_special="all")
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        ids += self._ids(text[at:])
+        return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def __missing__(self, word: str) -> bytes | None:
         plain = word and not word[0].isspace() and not word[-1].isspace()
