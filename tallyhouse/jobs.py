@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import ingest, refresh, schemas
 from tallyhouse.functions.conform import conform
-from tallyhouse.plans import (baskets, customers, distribution, lifetime_value, login_effects, logins, marts, models, orders,
-                              profiling, quality, recommendations, reports, star_schema)
+from tallyhouse.plans import (anomalies, baskets, cancellations, customers, distribution, lifetime_value, login_effects, logins,
+                              mailing, marts, models, orders, privacy, profiling, quality, recommendations, reports, star_schema)
 from tallyhouse.sinks import exports
+from tallyhouse.session import checkpoint_root
 from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.sources.files import exists
 from tallyhouse.sources.shop import FILE_NAMES, ShopTables
 
 
@@ -371,3 +373,70 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each buyer will probably spend over the next quarter."""
     return lifetime_value.customer_lifetime_value(_values(ShopTables(spark, source_dir)))
+
+
+# Daily checks and customer care.
+def sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a product sold far more or far less than in the four weeks before."""
+    return anomalies.sales_anomalies(_lines(ShopTables(spark, source_dir)))
+
+
+def order_cancellation_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each pending order is to be cancelled or refunded."""
+    shop = ShopTables(spark, source_dir)
+    return cancellations.order_cancellation_risk(shop.orders, shop.order_items, shop.products)
+
+
+def mailing_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one recipient per household, and apart from them the customers that no letter can reach."""
+    checkpoint_root(spark)
+    details = mailing.postal_details(ShopTables(spark, source_dir).customers).checkpoint()
+    warehouse = Warehouse(spark)
+    warehouse.replace("mailing_list_quarantine", mailing.unreachable_customers(details))
+    return warehouse.replace("mailing_list", mailing.mailing_list(details))
+
+
+def _takeovers(shop: ShopTables) -> DataFrame:
+    return login_effects.orders_per_takeover(login_effects.account_takeovers(shop.login_attempts), shop.orders)
+
+
+# Tables of other jobs that name customers, each built from the raw tables.
+CUSTOMER_TABLES = {
+    "customers_latest": lambda shop: customers.customers_latest(shop.customers),
+    "customer_address_history": lambda shop: customers.customer_address_history(shop.customers),
+    "login_attempts_deduplicated": lambda shop: logins.login_attempts_deduplicated(shop.login_attempts),
+    "account_takeovers": _takeovers,
+    "takeover_orders_to_review": lambda shop: login_effects.orders_to_review(_takeovers(shop), shop.orders),
+    "sales_facts": lambda shop: star_schema.sales_facts(_lines(shop)),
+    "customer_dimension": lambda shop: star_schema.customer_dimension(shop.customers),
+    "mailing_list": lambda shop: mailing.mailing_list(mailing.postal_details(shop.customers)),
+    "mailing_list_quarantine": lambda shop: mailing.unreachable_customers(mailing.postal_details(shop.customers)),
+}
+
+
+def purge_inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all tables without the customers inactive for half a year; return who was removed.
+
+    Their customer and login rows go, their orders stay without a buyer. The derived tables of a
+    refresh that name customers are rebuilt, and so is every such table and export of other jobs
+    that exists. The list of removed ids itself is not stored as a table.
+    """
+    checkpoint_root(spark)
+    raw, warehouse = ShopTables(spark, source_dir), Warehouse(spark)
+    purged = privacy.inactive_customers(raw.customers, raw.login_attempts, raw.orders).checkpoint()
+    kept = ShopTables(spark, source_dir, {
+        "customers": warehouse.replace("customers", privacy.without_customers(raw.customers, "id", purged)),
+        "login_attempts": warehouse.replace("login_attempts", privacy.without_customers(raw.login_attempts, "customer_id", purged)),
+        "orders": warehouse.replace("orders", privacy.unlink_orders(raw.orders, purged))})
+    rebuilt = {}
+    for name, build in refresh.derived_steps(lambda name: rebuilt[name] if name in rebuilt else kept.table(name)):
+        if name in refresh.NAMING_CUSTOMERS:
+            rebuilt[name] = warehouse.replace(name, build())
+    for name, build in CUSTOMER_TABLES.items():
+        if exists(spark, warehouse.path(name)):
+            warehouse.replace(name, build(kept))
+    for folder, export, table in (("exports/customers_csv", exports.export_customers_csv, kept.customers),
+                                  ("exports/login_attempts_json", exports.export_login_attempts_json, kept.login_attempts)):
+        if exists(spark, warehouse.path(folder)):
+            export(table, warehouse.path(folder))
+    return purged

@@ -23,36 +23,38 @@ LOADS = ("customers", "login_attempts", "orders", "order_items", "coupons", "pro
 
 # Intermediate tables a refresh stores for its own later steps; they are not reported.
 STAGING = ("_priced_lines",)
+# Derived tables that hold customer ids or details.
+NAMING_CUSTOMERS = ("finished_orders", "successful_logins", "customer_login_count", "_priced_lines", "best_customers")
 
 
-def derived_steps(w: Warehouse) -> list[tuple[str, Callable[[], DataFrame]]]:
-    """The derived tables in an order where every input is stored before it is read.
+def derived_steps(table: Callable[[str], DataFrame]) -> list[tuple[str, Callable[[], DataFrame]]]:
+    """The derived tables in an order where every input is stored before it is read by ``table``.
 
     The priced order lines feed the order values, the best customers and the best sellers; they
     are stored once, so the largest join of the refresh runs once.
     """
     return [
-        ("finished_orders", lambda: orders.finished_orders(w.table("orders"))),
-        ("successful_logins", lambda: marts.successful_logins(w.table("login_attempts"))),
+        ("finished_orders", lambda: orders.finished_orders(table("orders"))),
+        ("successful_logins", lambda: marts.successful_logins(table("login_attempts"))),
         ("customer_login_count", lambda: marts.customer_login_count(
-            w.table("successful_logins"), w.table("customers"))),
-        ("_priced_lines", lambda: orders.priced_lines(w.table("finished_orders"), w.table("order_items"),
-                                                      w.table("products"), w.table("coupons"))),
+            table("successful_logins"), table("customers"))),
+        ("_priced_lines", lambda: orders.priced_lines(table("finished_orders"), table("order_items"),
+                                                      table("products"), table("coupons"))),
         ("finished_order_value", lambda: orders.finished_order_value(
-            orders.order_values(w.table("_priced_lines")))),
+            orders.order_values(table("_priced_lines")))),
         ("best_customers", lambda: marts.best_customers(
-            w.table("customer_login_count"), w.table("customers"), w.table("_priced_lines"))),
-        ("best_sellers", lambda: marts.best_sellers(w.table("_priced_lines"))),
+            table("customer_login_count"), table("customers"), table("_priced_lines"))),
+        ("best_sellers", lambda: marts.best_sellers(table("_priced_lines"))),
         ("best_suppliers", lambda: marts.best_suppliers(
-            w.table("suppliers"), w.table("products"), w.table("product_categories"),
-            w.table("best_sellers"))),
+            table("suppliers"), table("products"), table("product_categories"),
+            table("best_sellers"))),
     ]
 
 
 def refresh_all_tables(spark: SparkSession, loaders: dict[str, Callable[[], DataFrame]],
                        warehouse: Warehouse, run_id: str) -> DataFrame:
     """Run every load and derived step not yet done in ``run_id``; report the stored row counts."""
-    steps = [(name, loaders[name]) for name in LOADS] + derived_steps(warehouse)
+    steps = [(name, loaders[name]) for name in LOADS] + derived_steps(warehouse.table)
     log = f"{warehouse.root}/_refresh/{run_id}"
     done = {path.rstrip("/").split("/")[-2] for path in list_files(spark, f"{log}/*/part-*")}
     for name, build in steps:
