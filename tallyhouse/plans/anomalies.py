@@ -15,7 +15,7 @@ LEAST_SPREAD = 2
 
 def _median(values: Column) -> Column:
     """The mean of the middle two of ``DAYS_BEFORE`` values."""
-    ordered = F.array_sort(values)
+    ordered = F.sort_array(values)
     return (F.get(ordered, F.lit(DAYS_BEFORE // 2 - 1)) + F.get(ordered, F.lit(DAYS_BEFORE // 2))) / F.lit(2.0)
 
 
@@ -45,6 +45,8 @@ def sales_anomalies(lines: DataFrame) -> DataFrame:
     history = daily_units(lines).withColumn("before", F.collect_list("units").over(before)).where(F.size("before") == DAYS_BEFORE)
     # As the output of ``explode`` the median is computed once a row, not again for each of the days compared with it.
     usual = history.select("*", F.explode(F.array(_median(F.col("before")))).alias("usual"))
+    # Few days are far enough for any spread to matter.
+    usual = usual.where(F.abs(F.col("units") - F.col("usual")) > FACTOR * LEAST_SPREAD)
     spread = usual.withColumn("spread", _median(F.transform("before", lambda units: F.abs(units - F.col("usual")))))
     far = F.abs(F.col("units") - F.col("usual")) > FACTOR * F.greatest(F.col("spread"), F.lit(float(LEAST_SPREAD)))
     return spread.where(far).select("product_id", "day", "units", "usual", "spread")
