@@ -3,8 +3,10 @@
 Two documents link when the Jaccard similarity of their sets is ``PERCENT`` percent or more, and
 links are followed to whole groups. The work narrows in steps, each on less data:
 
-1. Equal sets become one. Min-hashes find the sets that may have a partner: two linked sets agree
-   in at least one of ``BANDS`` keys but for one pair in about 10^9.
+1. Equal sets become one. With all n-grams in one order, here that of their hashes, two linked sets
+   share several of their first ones: a set lacks few of its partner's, so the first that they share
+   stand near the beginning of both. Only sets whose beginning holds enough n-grams from the
+   beginnings of others go on. No link is lost.
 2. The n-grams of these sets are counted and put in one global order, frequent ones first. An
    n-gram that no other set holds can only lower a similarity, so a set keeps the number of those
    and the list of the others. A set can only link to one that shares an n-gram of its rare end,
@@ -32,38 +34,34 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.session import checkpoint_root
 
 SHINGLE_WORDS, PERCENT = 5, 80
-BANDS, BAND_ROWS = 30, 3
-_FACTORS = np.random.default_rng(7).integers(1, 2**62, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_MIXERS = np.random.default_rng(8).integers(1, 2**62, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+EXTRA = 10  # a set's beginning is longer by one in this many of its n-grams, and so many more must be shared
 
 
-def _bands(own: np.ndarray) -> np.ndarray:
-    """A key per band, from the smallest of each permutation of the set's hashes."""
-    least = np.full(len(_FACTORS), np.uint64(2**64 - 1))
-    for at in range(0, len(own), 2048):
-        least = np.minimum(least, (own[at:at + 2048, None] * _FACTORS).min(axis=0))
-    least ^= least >> np.uint64(31)
-    return (least.reshape(BANDS, BAND_ROWS) * _MIXERS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+def _shared_first(size: int) -> int:
+    """How many n-grams the beginnings of two linked sets share, the smaller of which has ``size``."""
+    return size // EXTRA + 1
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, marks, bands = [], [], []
+        sizes, marks = [], []
         for own in shingle_sets(batch.column("text"), SHINGLE_WORDS):
             sizes.append(len(own))
             marks.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-            bands.append(_bands(own).view(np.int64) if len(own) else np.empty(0, np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "size", "mark", "bands"])
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary())], names=["doc_id", "size", "mark"])
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, own in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), SHINGLE_WORDS),
-                               strict=True):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc_id)), pa.array(own.view(np.int64))],
-                                             names=["set_id", "gram"])
+def _grams(texts: DataFrame, beginning: bool) -> DataFrame:
+    """``set_id`` and ``grams``: the n-grams of each text in the order of their hashes, or the beginning of that list."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
+            lists = [own[:(100 - PERCENT) * len(own) // 100 + _shared_first(len(own))] if beginning else own for own in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([own.view(np.int64) for own in lists], pa.list_(pa.int64()))],
+                                             names=["set_id", "grams"])
+
+    return texts.mapInArrow(run, "set_id long, grams array<long>")
 
 
 def _needed(a: Column, b: Column) -> Column:
@@ -129,13 +127,16 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summaries = texts.mapInArrow(_summaries, "doc_id long, size long, mark binary, bands array<long>").checkpoint()
-    sets = summaries.where("size > 0").groupBy("mark").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    keys = sets.select(F.col("first.doc_id").alias("doc_id"), F.explode("first.bands").alias("key"))
-    shared_keys = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    candidates = keys.join(shared_keys, "key").select("doc_id").distinct()
-
-    grams = texts.join(candidates, "doc_id").mapInArrow(_members, "set_id long, gram long").checkpoint()
+    summaries = texts.mapInArrow(_summaries, "doc_id long, size long, mark binary").checkpoint()
+    sets = summaries.where("size > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.any_value("size").alias("size")).checkpoint()
+    firsts = _grams(texts.join(sets, "doc_id", "left_semi"), beginning=True).select("set_id", F.explode("grams").alias("gram"))
+    shared = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    least = F.floor(F.ceil(PERCENT * F.col("size") / 100) / EXTRA) + 1  # a partner may be smaller
+    candidates = (firsts.join(shared, "gram").groupBy(F.col("set_id").alias("doc_id")).agg(F.count(F.lit(1)).alias("n"))
+                  .join(sets, "doc_id").where(F.col("n") >= least).select("doc_id"))
+
+    # Stored as lists, which take a third of the room of single rows.
+    grams = _grams(texts.join(candidates, "doc_id", "left_semi"), beginning=False).checkpoint().select("set_id", F.explode("grams").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     ordered = F.sort_array(F.collect_list(F.struct((-F.col("holders")).alias("order"), "gram")))
     sizes = summaries.select(F.col("doc_id").alias("set_id"), "size")
@@ -169,7 +170,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     if not more.isEmpty():
         groups = _groups(links.union(more))
 
-    named = sets.select("mark", F.col("first.doc_id").alias("set_id")).join(groups, "set_id", "left").select(
+    named = sets.select("mark", F.col("doc_id").alias("set_id")).join(groups, "set_id", "left").select(
         "mark", F.coalesce("component_id", "set_id").alias("component_id"))
     return summaries.join(named, "mark", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
