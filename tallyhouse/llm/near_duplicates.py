@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.hashing import shingle_sets
 from tallyhouse.operators.components import connected_components
-from tallyhouse.session import checkpoint_root
+from tallyhouse.session import checkpoint_root, scratch_path
 
 SHINGLE_WORDS, PERCENT = 5, 80
 EXTRA = 10  # a set's beginning is longer by one in this many of its n-grams, and so many more must be shared
@@ -118,6 +118,13 @@ def _apart(placed: DataFrame, groups: DataFrame) -> DataFrame:
             .withColumn("main", F.coalesce("centre_id_group", "centre_id")))
 
 
+def _stored(ids: DataFrame) -> DataFrame:
+    """The same rows as a written table. Spark knows its size, so a join sends it to all tasks only if it is small."""
+    path = scratch_path(ids.sparkSession, "near-duplicates")
+    ids.write.parquet(path)
+    return ids.sparkSession.read.parquet(path)
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -128,12 +135,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summaries = texts.mapInArrow(_summaries, "doc_id long, size long, mark binary").checkpoint()
-    sets = summaries.where("size > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.any_value("size").alias("size")).checkpoint()
-    firsts = _grams(texts.join(sets, "doc_id", "left_semi"), beginning=True).select("set_id", F.explode("grams").alias("gram"))
+    sets = _stored(summaries.where("size > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.any_value("size").alias("size")))
+    firsts = _grams(texts.join(sets.select("doc_id"), "doc_id", "left_semi"), beginning=True).select("set_id", F.explode("grams").alias("gram"))
     shared = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     least = F.floor(F.ceil(PERCENT * F.col("size") / 100) / EXTRA) + 1  # a partner may be smaller
-    candidates = (firsts.join(shared, "gram").groupBy(F.col("set_id").alias("doc_id")).agg(F.count(F.lit(1)).alias("n"))
-                  .join(sets, "doc_id").where(F.col("n") >= least).select("doc_id"))
+    candidates = _stored(firsts.join(shared, "gram").groupBy(F.col("set_id").alias("doc_id")).agg(F.count(F.lit(1)).alias("n"))
+                         .join(sets, "doc_id").where(F.col("n") >= least).select("doc_id"))
 
     # Stored as lists, which take a third of the room of single rows.
     grams = _grams(texts.join(candidates, "doc_id", "left_semi"), beginning=False).checkpoint().select("set_id", F.explode("grams").alias("gram"))
