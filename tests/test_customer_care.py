@@ -67,12 +67,15 @@ def test_households_and_unreachable_customers(spark):
 def test_purge_leaves_no_trace_and_keeps_the_sales(spark):
     source = folder("sf0.001")
     jobs.customers_latest_table(spark, source)
+    jobs.export_login_attempts_json(spark, source)
     purged = {r.customer_id for r in jobs.purge_inactive_customers(spark, source).collect()}
     assert purged
     stored, raw = Warehouse(spark), ShopTables(spark, source)
     for name, column in (("customers", "id"), ("login_attempts", "customer_id"), ("orders", "customer_id"), ("finished_orders", "customer_id"),
                          ("successful_logins", "customer_id"), ("_priced_lines", "customer_id"), ("customers_latest", "id")):
         assert not purged & {r[0] for r in stored.table(name).select(column).distinct().collect()}, name
+    exported = spark.read.json(stored.path("exports/login_attempts_json")).select("customer_id").distinct()
+    assert not purged & {r[0] for r in exported.collect()}
     value = lambda orders: rows(finished_order_value(order_values(priced_lines(orders, raw.order_items, raw.products, raw.coupons))).collect())
     assert value(stored.table("orders")) == value(raw.orders)
     again = privacy.inactive_customers(stored.table("customers"), stored.table("login_attempts"), stored.table("orders"))
