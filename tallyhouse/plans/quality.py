@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitions import partitioned_by
+
 # Order-line rejection reasons, in the order they are tested.
 UNKNOWN_ORDER, UNKNOWN_PRODUCT, BAD_AMOUNT, UNKNOWN_COUPON = (
     "unknown_order", "unknown_product", "bad_amount", "unknown_coupon")
@@ -17,7 +19,7 @@ def _flag_ids(parent: DataFrame, key: str, flag: str) -> DataFrame:
 def classify_order_items(order_items: DataFrame, orders: DataFrame, products: DataFrame,
                          coupons: DataFrame) -> DataFrame:
     """Every order line once, with the first reason it is rejected, or NULL when clean."""
-    checked = (order_items
+    checked = (partitioned_by(order_items, "order_id")
                .join(_flag_ids(orders, "order_id", "_order_ok"), "order_id", "left")
                .join(_flag_ids(products, "product_id", "_product_ok"), "product_id", "left")
                .join(_flag_ids(coupons, "coupon_id", "_coupon_ok"), "coupon_id", "left"))

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tallyhouse.plans import orders
+from tallyhouse.plans import orders, quality
 
 AT = dt.datetime(2026, 1, 10)
 
@@ -24,3 +24,9 @@ def _partitions(rows):
 def test_priced_lines(spark, shop):
     values = orders.order_values(orders.priced_lines(*shop))
     assert values.count() == 50 and _partitions(values) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_checked_order_lines(spark, shop):
+    placed, items, products, coupons = shop
+    checked = quality.classify_order_items(items, placed, products, coupons)
+    assert checked.count() == 50 and _partitions(checked) == int(spark.conf.get("spark.sql.shuffle.partitions"))
