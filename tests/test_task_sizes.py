@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tallyhouse.plans import orders, quality
+from tallyhouse.plans import matching, orders, quality
 
 AT = dt.datetime(2026, 1, 10)
 
@@ -30,3 +30,10 @@ def test_checked_order_lines(spark, shop):
     placed, items, products, coupons = shop
     checked = quality.classify_order_items(items, placed, products, coupons)
     assert checked.count() == 50 and _partitions(checked) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_matching_broadcasts_no_people(spark, capsys):
+    people = spark.createDataFrame([(i, f"Ann{i}", "Lee", f"{i} Main Street") for i in range(9)], "id long, first_name string, last_name string, address string")
+    matching.match_people(people, people).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
