@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.session import checkpoint_root
 from tallyhouse.sources.files import exists, list_files, read_small_text, remove_own_folder, write_small_text
 
 SLICE = 1_000_000  # ids in a partition; some hundred megabytes for narrow rows
@@ -59,6 +60,9 @@ class PartitionedTable:
 
         ``combine`` must keep every id of the stored rows.
         """
+        checkpoint_root(self.spark)
+        # Read three times below, and written as one file for each slice.
+        updates = updates.repartition(self._slice).checkpoint()
         # One number per slice, which also names the only folders that Spark then reads.
         touched = [row[0] for row in updates.select(self._slice).distinct().collect()]
         stored = self._rows().where(F.col("_slice").isin(touched)).drop("_slice")

@@ -88,3 +88,16 @@ def test_merge_stopped_while_replacing_is_finished_by_the_next_job(spark, monkey
     resumed = merges.customer_table(spark, root, ids_per_slice=10)
     assert merges.pending(resumed, ["a", "b", "c"]) == ["c"]
     assert sorted((r.id, r.address) for r in resumed.current().collect()) == [(1, "new"), (11, "old")]
+
+
+def test_a_merge_computes_its_batch_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize([(i, "Mug(1)", 1.0, 0.0, 1.0) for i in range(5)]).map(counted), merges.ORDER_VALUE)
+    table = merges.order_value_table(spark, str(tmp_path / "values"), ids_per_slice=2)
+    assert table.merge("2026-01", batch, merges.merge_order_values).count() == 5
+    assert seen.value == 5
