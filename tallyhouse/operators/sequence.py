@@ -14,13 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitions import partitioned_by
+
 
 def _neighbour(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str], bucket: Column,
                prefix: str, forward: bool) -> DataFrame:
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                       *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])
     shift = F.lead if forward else F.lag
-    staged = df.withColumn("_th_bucket", bucket).withColumn("_th_row", packed)
+    staged = partitioned_by(df.withColumn("_th_bucket", bucket).withColumn("_th_row", packed), key, "_th_bucket")
     local = Window.partitionBy(key, "_th_bucket").orderBy(*order)
     staged = staged.withColumn("_th_near", shift("_th_row").over(local))
     edge = F.min("_th_row") if forward else F.max("_th_row")

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.sequence import previous_in_sequence
 from tallyhouse.plans import matching, orders, quality
 
 AT = dt.datetime(2026, 1, 10)
@@ -37,3 +39,9 @@ def test_matching_broadcasts_no_people(spark, capsys):
     matching.match_people(people, people).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_neighbours_in_a_sequence(spark, shop):
+    linked = previous_in_sequence(shop[0], "customer_id", ["id"], ["id"], F.floor(F.col("id") / 5))
+    assert linked.where("previous_id = id - 1").count() == 49
+    assert _partitions(linked) == int(spark.conf.get("spark.sql.shuffle.partitions"))
