@@ -64,6 +64,15 @@ def _grams(texts: DataFrame, beginning: bool) -> DataFrame:
     return texts.mapInArrow(run, "set_id long, grams array<long>")
 
 
+def _beginnings(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``gram``: the n-grams at the beginning of each of the ``sets``.
+
+    The beginnings take about half the room of the texts, so they are moved to the join, not the texts.
+    """
+    kept = sets.select(F.col("doc_id").alias("set_id"))
+    return _grams(texts, beginning=True).join(kept, "set_id", "left_semi").select("set_id", F.explode("grams").alias("gram"))
+
+
 def _needed(a: Column, b: Column) -> Column:
     """The least overlap with which sets of two sizes link."""
     return F.ceil(PERCENT * (a + b) / (100 + PERCENT))
@@ -136,7 +145,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summaries = texts.mapInArrow(_summaries, "doc_id long, size long, mark binary").checkpoint()
     sets = _stored(summaries.where("size > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.any_value("size").alias("size")))
-    firsts = _grams(texts.join(sets.select("doc_id"), "doc_id", "left_semi"), beginning=True).select("set_id", F.explode("grams").alias("gram"))
+    firsts = _beginnings(texts, sets)
     shared = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     least = F.floor(F.ceil(PERCENT * F.col("size") / 100) / EXTRA) + 1  # a partner may be smaller
     candidates = _stored(firsts.join(shared, "gram").groupBy(F.col("set_id").alias("doc_id")).agg(F.count(F.lit(1)).alias("n"))

@@ -57,3 +57,12 @@ def test_groups_match_comparison_of_all_pairs(spark):
 
 def test_empty_table(spark):
     assert nd.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_beginnings_are_joined_instead_of_texts(spark, capsys):
+    texts = spark.createDataFrame([(i, f"one two three four five {i}") for i in range(9)], "doc_id long, text string")
+    firsts = nd._beginnings(texts, texts.where("doc_id < 5"))
+    assert {r.set_id for r in firsts.collect()} == set(range(5))
+    firsts.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("MapInArrow")
