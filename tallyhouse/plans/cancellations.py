@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import coupon_discounts
+from tallyhouse.operators.partitions import partitioned_by
 from tallyhouse.session import checkpoint_root
 
 GOOD, BAD, PENDING = ("FINISHED",), ("CANCELLED", "REFUNDED"), "PENDING"
@@ -38,14 +39,16 @@ def _log_odds(share: float) -> Column:
 
 def _features(orders: DataFrame, order_items: DataFrame, products: DataFrame, share: float) -> DataFrame:
     decided = orders.where("bad IS NOT NULL")
-    lines = order_items.select("order_id", "product_id", "amount", "coupon_id").join(orders.select("order_id", "fold", "bad"), "order_id")
+    lines = partitioned_by(order_items.select("order_id", "product_id", "amount", "coupon_id"), "order_id").join(
+        orders.select("order_id", "fold", "bad"), "order_id")
     by_product = _track_record(lines.where("bad IS NOT NULL").select("order_id", "product_id", "fold", "bad").distinct(), "product_id")
     value = F.coalesce(F.col("amount") * F.col("price"), F.lit(0.0))
-    baskets = (lines.join(by_product, "product_id", "left").join(products.select(F.col("id").alias("product_id"), "price"), "product_id", "left")
-               .withColumn("odds", _log_odds(share)).groupBy("order_id").agg(
-                   F.avg("odds").alias("product"), F.max("odds").alias("riskiest_product"), F.log1p(F.count(F.lit(1))).alias("lines"),
-                   F.log1p(F.greatest(F.sum(value), F.lit(0.0))).alias("value"),
-                   F.avg(coupon_discounts(F.col("coupon_id")).cast("double")).alias("coupons")))
+    rated = (lines.join(by_product, "product_id", "left").join(products.select(F.col("id").alias("product_id"), "price"), "product_id", "left")
+             .select("order_id", _log_odds(share).alias("odds"), "amount", "price", "coupon_id"))
+    baskets = partitioned_by(rated, "order_id").groupBy("order_id").agg(
+        F.avg("odds").alias("product"), F.max("odds").alias("riskiest_product"), F.log1p(F.count(F.lit(1))).alias("lines"),
+        F.log1p(F.greatest(F.sum(value), F.lit(0.0))).alias("value"),
+        F.avg(coupon_discounts(F.col("coupon_id")).cast("double")).alias("coupons"))
     usual = F.lit(share)
     hour = 2 * F.pi() * F.hour("created_at") / 24
     return (orders.join(_track_record(decided, "customer_id"), "customer_id", "left").withColumn("buyer", _log_odds(share))

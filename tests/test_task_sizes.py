@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sequence import previous_in_sequence
-from tallyhouse.plans import matching, orders, quality
+from tallyhouse.plans import cancellations, matching, orders, quality
 
 AT = dt.datetime(2026, 1, 10)
 
@@ -46,3 +46,14 @@ def test_neighbours_in_a_sequence(spark, shop, capsys):
     assert linked.where("previous_id = id - 1").count() == 49
     linked.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_baskets_of_risky_orders(spark, shop, capsys):
+    placed, items, products, _ = shop
+    known = placed.select(F.col("id").alias("order_id"), "customer_id", "created_at", F.expr("int(id % 2)").alias("bad"), F.expr("int(id % 5)").alias("fold"))
+    features = cancellations._features(known, items, products, 0.5)
+    assert features.where("lines > 0").count() == 50
+    features.explain()
+    plan = capsys.readouterr().out
+    # Lines are dealt by order twice: to meet the orders, and to be summed up.
+    assert plan.count("REPARTITION_BY_NUM") >= 2
