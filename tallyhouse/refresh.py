@@ -39,7 +39,7 @@ def derived_steps(table: Callable[[str], DataFrame]) -> list[tuple[str, Callable
         ("customer_login_count", lambda: marts.customer_login_count(
             table("successful_logins"), table("customers"))),
         ("_priced_lines", lambda: orders.priced_lines(table("finished_orders"), table("order_items"),
-                                                      table("products"), table("coupons"))),
+                                                      table("products"), table("coupons"), to_store=True)),
         ("finished_order_value", lambda: orders.finished_order_value(
             orders.order_values(table("_priced_lines")))),
         ("best_customers", lambda: marts.best_customers(

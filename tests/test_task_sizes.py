@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import refresh
 from tallyhouse.operators.sequence import previous_in_sequence
 from tallyhouse.plans import cancellations, matching, orders, quality
 
@@ -28,6 +29,19 @@ def test_priced_lines(spark, shop):
     assert values.count() == 50 and _partitions(values) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_stored_lines_meet_orders_before_products(spark, shop, capsys):
+    lines = orders.priced_lines(*shop, to_store=True)
+    assert sorted(lines.collect()) == sorted(orders.priced_lines(*shop).collect())
+    lines.explain("simple")
+    plan = capsys.readouterr().out
+    dealt = plan[plan.index("REPARTITION_BY_NUM"):].split("\n")[1]
+    assert "order_id" in dealt and "price" not in dealt and "name" not in dealt
+    steps = dict(refresh.derived_steps({"finished_orders": shop[0], "order_items": shop[1], "products": shop[2], "coupons": shop[3]}.get))
+    steps["_priced_lines"]().explain("simple")
+    stored = capsys.readouterr().out
+    assert "name" not in stored[stored.index("REPARTITION_BY_NUM"):].split("\n")[1]
+
+
 def test_checked_order_lines(spark, shop):
     placed, items, products, coupons = shop
     checked = quality.classify_order_items(items, placed, products, coupons)
