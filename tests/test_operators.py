@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.components import connected_components, merge_groups
 from tallyhouse.operators.ranking import global_row_number, top_n_per_group
 from tallyhouse.operators.sequence import previous_in_sequence
 
@@ -79,6 +79,15 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_an_item_of_many_groups_keeps_few_links(spark):
+    # Item 5 is in all 300 groups, each time with one of the items 3, 4, 6 and 7.
+    edges = [(5, g) for g in range(300)] + [((3, 4, 6, 7)[g % 4], g) for g in range(300)]
+    df = spark.createDataFrame(edges, "item long, grp long")
+    links = sorted(tuple(r) for r in merge_groups(df, "item", "grp").collect())
+    assert links == [(3, 3), (4, 4), (5, 3), (5, 4), (5, 5), (6, 5), (7, 5)]
+    assert {tuple(r) for r in connected_components(df, "item", "grp").collect()} == {(i, 3, 5) for i in range(3, 8)}
+
+
 def test_next_in_sequence_matches_lead(spark):
     from tallyhouse.operators.sequence import next_in_sequence
 
